@@ -53,6 +53,9 @@ FLAT_COLUMNS = (
     "lead_source_category",
 )
 
+# Carried for downstream summaries but not part of the published wide row.
+INTERNAL_COLUMNS = ("referrer_known",)
+
 GRAIN_ERROR = "a lookup or transaction key is stored more than once, so the joins would change the referral row count"
 
 
@@ -97,7 +100,7 @@ def join_referral_tables(clean: Mapping[str, DataFrame], keep: tuple[str, ...] =
         F.col("referrer_membership_expired"),
         F.col("membership_expired_date_local").alias("referrer_membership_expired_local"),
     )
-    df = left_join(refs, members, "referrer_id", "_member_id", spread)
+    df = left_join(refs, members, "referrer_id", "_member_id", spread, matched_flag="referrer_known")
     zone = resolve_zone(F.col("referrer_zone"))
     df = df.withColumn("referral_at_local", to_local(F.col("referral_at"), zone)).withColumn(
         "updated_at_local", to_local(F.col("updated_at"), zone)
@@ -136,7 +139,7 @@ def join_referral_tables(clean: Mapping[str, DataFrame], keep: tuple[str, ...] =
         F.col("lead_id").alias("_lead_key"), F.col("source_category").alias("lead_source_category")
     )
     df = left_join(df, leads, "referee_id", "_lead_key", spread)
-    return df.select(*FLAT_COLUMNS, "status_copies", "reward_copies", "txn_copies", *keep)
+    return df.select(*FLAT_COLUMNS, *INTERNAL_COLUMNS, "status_copies", "reward_copies", "txn_copies", *keep)
 
 
 def joined_row_multiplier():
@@ -152,7 +155,7 @@ def flatten_referrals(clean: Mapping[str, DataFrame], keep: tuple[str, ...] = ()
     """Exactly one wide row per referral row; raises if a join would fan out."""
     joined = join_referral_tables(clean, keep)
     guarded = joined.where(F.when(joined_row_multiplier() > 1, F.raise_error(F.lit(GRAIN_ERROR))).otherwise(F.lit(True)))
-    return guarded.select(*FLAT_COLUMNS, *keep)
+    return guarded.select(*FLAT_COLUMNS, *INTERNAL_COLUMNS, *keep)
 
 
 def report_grain(clean: Mapping[str, DataFrame]) -> DataFrame:
