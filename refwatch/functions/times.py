@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from refwatch.functions.text import strip_text, title_case
+from refwatch.functions.tokens import sql_text_list
 
 # yyyy-MM-dd, optionally T or space and HH:mm:ss[.fraction], optionally Z or +HH:MM / -HH:MM.
 _INSTANT_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?))?(Z|[+-]\d{2}:\d{2})?$"
@@ -54,13 +55,31 @@ def usable_zone_names() -> tuple[str, ...]:
     return tuple(sorted(set(zoneinfo.available_timezones()) - _JVM_UNLOADABLE))
 
 
-def resolve_zone(c: Column) -> Column:
+@functools.lru_cache(maxsize=1)
+def _zone_list_sql() -> str:
+    return sql_text_list(usable_zone_names())
+
+
+def resolve_zone(c: Column | str) -> Column:
     """The zone name a raw zone text stands for, or null when it is unusable.
 
     The stripped text is tried first, then its title-cased form, so
     ``asia/jakarta`` resolves to ``Asia/Jakarta`` while ``GMT+7``, ``+07:00``,
-    empty text and unknown names resolve to null.
+    empty text and unknown names resolve to null.  Given a column name, the
+    zone list is sent to Spark as one SQL expression (Catalyst turns it into
+    a hash-set lookup); given a Column, one literal per zone name is built.
     """
+    if isinstance(c, str):
+        name = "`" + c.replace("`", "``") + "`"
+        stripped = f"regexp_replace({name}, '(?U)^\\\\s+|\\\\s+$', '')"
+        titled = (
+            f"array_join(transform(regexp_extract_all({stripped}, '\\\\p{{L}}+|\\\\P{{L}}+', 0), "
+            f"r -> concat(upper(substring(r, 1, 1)), lower(substring(r, 2)))), '')"
+        )
+        zones = _zone_list_sql()
+        return F.expr(
+            f"CASE WHEN {stripped} IN ({zones}) THEN {stripped} WHEN {titled} IN ({zones}) THEN {titled} END"
+        )
     names = usable_zone_names()
     stripped = strip_text(c)
     titled = title_case(stripped)

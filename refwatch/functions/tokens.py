@@ -32,13 +32,29 @@ NULL_TOKENS = (
 )
 
 
-def is_null_token(c: Column) -> Column:
+def sql_text_list(values) -> str:
+    """A SQL list of string literals, for one ``IN (...)`` expression built in a single call."""
+    return ", ".join("'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'" for v in values)
+
+
+_TOKEN_LIST = sql_text_list(NULL_TOKENS)
+
+
+def _sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def is_null_token(c: Column | str) -> Column:
     """True when the text is exactly one of NULL_TOKENS; null stays null."""
+    if isinstance(c, str):
+        return F.expr(f"{_sql_name(c)} IN ({_TOKEN_LIST})")
     return c.isin(*NULL_TOKENS)
 
 
-def null_if_token(c: Column) -> Column:
+def null_if_token(c: Column | str) -> Column:
     """The text itself, or null when it is a null token."""
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN {_sql_name(c)} IN ({_TOKEN_LIST}) THEN NULL ELSE {_sql_name(c)} END")
     return F.when(~is_null_token(c), c)
 
 
@@ -46,7 +62,7 @@ def nullify_tokens(df: DataFrame) -> DataFrame:
     """Turn null tokens into nulls in every string column of ``df``."""
     return df.select(
         *[
-            null_if_token(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
+            null_if_token(f.name).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
             for f in df.schema.fields
         ]
     )

@@ -28,7 +28,7 @@ def _apply(df: DataFrame, rules: Mapping[str, Rule], extra: Mapping[str, Column]
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, StringType):
-            c = null_if_token(c)
+            c = null_if_token(f.name)
         if f.name in rules:
             c = rules[f.name](c)
         out.append(c.alias(f.name))
@@ -83,7 +83,7 @@ def clean_paid_transactions(df: DataFrame) -> DataFrame:
 
 def clean_referral_rewards(df: DataFrame) -> DataFrame:
     """Reward lookup: ``num_reward_days`` from the reward text, the text title-cased."""
-    days = first_number(null_if_token(F.col("reward_value")))
+    days = first_number(null_if_token("reward_value"))
     return _apply(df, {"reward_value": clean_label, "created_at": parse_instant}, extra={"num_reward_days": days})
 
 

@@ -12,7 +12,7 @@ from refwatch.operators.joins import left_join
 def localize_paid_transactions(clean_txn: DataFrame) -> DataFrame:
     """Add ``transaction_at_local``: the transaction's wall clock in its own zone."""
     return clean_txn.withColumn(
-        "transaction_at_local", to_local(F.col("transaction_at"), resolve_zone(F.col("timezone_transaction")))
+        "transaction_at_local", to_local(F.col("transaction_at"), resolve_zone("timezone_transaction"))
     )
 
 
@@ -20,14 +20,14 @@ def localize_member_expiry(clean_members: DataFrame) -> DataFrame:
     """Add ``membership_expired_date_local``: the expiry instant on the home club's clock."""
     return clean_members.withColumn(
         "membership_expired_date_local",
-        to_local(F.col("membership_expired_date"), resolve_zone(F.col("timezone_homeclub"))),
+        to_local(F.col("membership_expired_date"), resolve_zone("timezone_homeclub")),
     )
 
 
 def localize_lead_times(clean_leads: DataFrame) -> DataFrame:
     """Add ``created_at_local``: the lead snapshot's creation time in the lead's zone."""
     return clean_leads.withColumn(
-        "created_at_local", to_local(F.col("created_at"), resolve_zone(F.col("timezone_location")))
+        "created_at_local", to_local(F.col("created_at"), resolve_zone("timezone_location"))
     )
 
 
@@ -50,7 +50,7 @@ def localize_referrals(clean_referrals: DataFrame, zones: DataFrame) -> DataFram
         right_key="user_id",
         spread=F.col("referral_id"),
     )
-    zone = resolve_zone(F.col("referrer_zone"))
+    zone = resolve_zone("referrer_zone")
     return joined.select(
         "referral_id",
         "referrer_id",
@@ -70,5 +70,5 @@ def localize_referral_logs(clean_logs: DataFrame, localized_referrals: DataFrame
         "id",
         "user_referral_id",
         "created_at",
-        to_local(F.col("created_at"), resolve_zone(F.col("referrer_zone"))).alias("created_at_local"),
+        to_local(F.col("created_at"), resolve_zone("referrer_zone")).alias("created_at_local"),
     )

@@ -333,4 +333,4 @@ def referral_log_local_times(data: ReferralData) -> DataFrame:
     zones = localize.member_zone_lookup(data.clean["user_logs"])
     refs = localize.localize_referrals(data.clean["user_referrals"], zones).select(F.col("referral_id").alias("_rid"), "referrer_zone")
     logs = left_join(data.clean["user_referral_logs"], refs, "user_referral_id", "_rid", spread=F.col("id").cast("string"))
-    return logs.withColumn("created_at_local", to_local(F.col("created_at"), resolve_zone(F.col("referrer_zone"))))
+    return logs.withColumn("created_at_local", to_local(F.col("created_at"), resolve_zone("referrer_zone")))

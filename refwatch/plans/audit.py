@@ -111,7 +111,7 @@ def best_log_per_referral(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_referral_id",
         "source_transaction_id",
         "created_at",
-        to_local(F.col("created_at"), resolve_zone(F.col("referrer_zone"))).alias("created_at_local"),
+        to_local(F.col("created_at"), resolve_zone("referrer_zone")).alias("created_at_local"),
         "is_reward_granted",
         "log_rows",
     )

@@ -63,7 +63,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType, with_orde
     """
     text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
     raw = spark.read.schema(text_schema).options(**CSV_READ_OPTIONS).csv(path)
-    cols = [null_if_token(F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields]
+    cols = [null_if_token(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
     if with_order:
         cols.append(
             F.struct(
