@@ -11,16 +11,35 @@ def strip_text(c: Column) -> Column:
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
+# Markers used while title-casing: the escape for an existing SOH character,
+# and SOH followed by a space, inserted before every letter run that follows
+# a non-letter.
+_SOH = "\u0001"
+_ESCAPED_SOH = "\u0001\u0002"
+_RUN_MARK = "\u0001 "
+
+
 def title_case(c: Column) -> Column:
     """Upper-case the first letter of every maximal run of letters, lower-case the rest.
 
     Spark's ``initcap`` only starts a word after a space; here any non-letter
-    starts a new word, so ``walk-in`` gives ``Walk-In`` and ``3rd`` gives ``3Rd``.
-    Non-letters are kept as they are.
+    starts a new word, so ``walk-in`` gives ``Walk-In`` and ``3rd`` gives
+    ``3Rd``, as Python's ``str.title`` does.  A space marker is inserted in
+    front of each such letter run, ``initcap`` is applied and the markers are
+    removed again (existing SOH characters are escaped first), so the whole
+    expression stays inside generated code.
     """
-    runs = F.regexp_extract_all(c, F.lit(r"\p{L}+|\P{L}+"), 0)
-    cased = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
-    return F.when(c.isNotNull(), F.array_join(cased, ""))
+    escaped = F.replace(c, F.lit(_SOH), F.lit(_ESCAPED_SOH))
+    marked = F.regexp_replace(escaped, r"(\P{L})(\p{L})", "$1" + _RUN_MARK + "$2")
+    unmarked = F.replace(F.initcap(marked), F.lit(_RUN_MARK), F.lit(""))
+    return F.replace(unmarked, F.lit(_ESCAPED_SOH), F.lit(_SOH))
+
+
+def title_case_sql(expr: str) -> str:
+    """The same title case as a SQL expression over ``expr``."""
+    escaped = f"replace({expr}, '{_SOH}', '{_ESCAPED_SOH}')"
+    marked = f"regexp_replace({escaped}, '(\\\\P{{L}})(\\\\p{{L}})', '$1{_RUN_MARK}$2')"
+    return f"replace(replace(initcap({marked}), '{_RUN_MARK}', ''), '{_ESCAPED_SOH}', '{_SOH}')"
 
 
 def clean_label(c: Column) -> Column:

@@ -13,7 +13,7 @@ import zoneinfo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from refwatch.functions.text import strip_text, title_case
+from refwatch.functions.text import strip_text, title_case, title_case_sql
 from refwatch.functions.tokens import sql_text_list
 
 # yyyy-MM-dd, optionally T or space and HH:mm:ss[.fraction], optionally Z or +HH:MM / -HH:MM.
@@ -72,10 +72,7 @@ def resolve_zone(c: Column | str) -> Column:
     if isinstance(c, str):
         name = "`" + c.replace("`", "``") + "`"
         stripped = f"regexp_replace({name}, '(?U)^\\\\s+|\\\\s+$', '')"
-        titled = (
-            f"array_join(transform(regexp_extract_all({stripped}, '\\\\p{{L}}+|\\\\P{{L}}+', 0), "
-            f"r -> concat(upper(substring(r, 1, 1)), lower(substring(r, 2)))), '')"
-        )
+        titled = title_case_sql(stripped)
         zones = _zone_list_sql()
         return F.expr(
             f"CASE WHEN {stripped} IN ({zones}) THEN {stripped} WHEN {titled} IN ({zones}) THEN {titled} END"

@@ -65,6 +65,11 @@ def test_title_case_and_strip(spark):
     assert [v.title() for v in ["walk-in", "o'neil", "3rd club"]] == titled[:3]
 
 
+def test_title_case_matches_python_on_awkward_text(spark):
+    values = ["\u0001a b", "x\u0001 y", "a\u0001\u0002b", "École-été", "Σίσυφος-ΟΔΥΣΣΕΑΣ", "mcDONALD's", "a1b2c", "gmt+7"]
+    assert _one_column(spark, values, title_case) == [v.title() for v in values]
+
+
 def test_null_tokens(spark):
     values = ["", "null", "NULL", "N/A", "#N/A N/A", "-1.#QNAN", " null", "nul", "x", None]
     df = spark.createDataFrame([(v,) for v in values], "v string")
