@@ -28,20 +28,18 @@ def parse_instant(c: Column) -> Column:
     """ISO-8601 text -> UTC instant; anything malformed or impossible -> null.
 
     The text must start with a real calendar date; a time, fraction and offset
-    are optional.  Text without an offset is read as UTC.  The text is
-    rewritten with an explicit offset before the cast, so the result does not
-    depend on the session time zone.
+    are optional.  Text without an offset is read as UTC.  One regular
+    expression checks the shape; plain string functions then split off the
+    offset (``Z`` when there is none) and supply a midnight time to a bare
+    date, so the cast never depends on the session time zone.
     """
-    date = F.regexp_extract(c, _INSTANT_PATTERN, 1)
-    clock = F.regexp_extract(c, _INSTANT_PATTERN, 2)
-    offset = F.regexp_extract(c, _INSTANT_PATTERN, 3)
-    text = F.concat(
-        date,
-        F.lit("T"),
-        F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
-        F.when(offset == "", F.lit("Z")).otherwise(offset),
-    )
-    return F.when(c.rlike(_INSTANT_PATTERN), text.try_cast("timestamp"))
+    n = F.length(c)
+    has_z = c.endswith("Z")
+    has_offset = (n >= 16) & c.substr(n - 5, F.lit(1)).isin("+", "-") & (c.substr(n - 2, F.lit(1)) == ":")
+    body = F.when(has_z, c.substr(F.lit(1), n - 1)).when(has_offset, c.substr(F.lit(1), n - 6)).otherwise(c)
+    offset = F.when(has_offset, c.substr(n - 5, F.lit(6))).otherwise(F.lit("Z"))
+    stamp = F.when(F.length(body) == 10, F.concat(body, F.lit("T00:00:00"))).otherwise(body)
+    return F.when(c.rlike(_INSTANT_PATTERN), F.concat(stamp, offset).try_cast("timestamp"))
 
 
 def parse_date_instant(c: Column) -> Column:

@@ -101,7 +101,8 @@ def join_referral_tables(clean: Mapping[str, DataFrame], keep: tuple[str, ...] =
         F.col("membership_expired_date_local").alias("referrer_membership_expired_local"),
     )
     df = left_join(refs, members, "referrer_id", "_member_id", spread, matched_flag="referrer_known")
-    zone = resolve_zone("referrer_zone")
+    df = df.withColumn("_referrer_tz", resolve_zone("referrer_zone"))
+    zone = F.col("_referrer_tz")
     df = df.withColumn("referral_at_local", to_local(F.col("referral_at"), zone)).withColumn(
         "updated_at_local", to_local(F.col("updated_at"), zone)
     )
