@@ -81,8 +81,13 @@ def _wall(c: str) -> Column:
     return F.coalesce(format_wall_clock(F.col(c)), F.lit(""))
 
 
-def format_report(evaluated: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Project evaluated, numbered referrals to the report columns, ordered by row id."""
+def format_report(evaluated: DataFrame, extra: tuple[str, ...] = (), ordered: bool = True) -> DataFrame:
+    """Project evaluated, numbered referrals to the report columns, ordered by row id.
+
+    ``ordered=False`` skips the global sort; jobs that first store the
+    report sort the stored table instead, because a global sort samples its
+    input, which would compute the whole audit twice.
+    """
     out = evaluated.select(
         F.col("referral_details_id"),
         blank(F.col("referral_id")).alias("referral_id"),
@@ -108,4 +113,4 @@ def format_report(evaluated: DataFrame, extra: tuple[str, ...] = ()) -> DataFram
         F.col("is_business_logic_valid"),
         *[F.col(c) for c in extra],
     )
-    return out.orderBy("referral_details_id")
+    return out.orderBy("referral_details_id") if ordered else out

@@ -223,7 +223,7 @@ def referral_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
     """The whole audit: seven raw tables in, the 22-column report out (also written as CSV)."""
     from refwatch.plans.exports import publish_report
 
-    return publish_report(ReferralData(spark, data_dir).report(), spark, output_dir, "referral_audit")
+    return publish_report(ReferralData(spark, data_dir).report(ordered=False), spark, output_dir, "referral_audit")
 
 
 def referral_audit_literal(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -231,10 +231,13 @@ def referral_audit_literal(spark: SparkSession, data_dir: str, output_dir: str |
     from refwatch.plans.exports import publish_report
 
     return publish_report(
-        ReferralData(spark, data_dir).report(semantics="literal"), spark, output_dir, "referral_audit_literal"
+        ReferralData(spark, data_dir).report(semantics="literal", ordered=False), spark, output_dir, "referral_audit_literal"
     )
 
 
 def referral_report_with_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report plus the opt-in ``invalid_reason`` column."""
-    return ReferralData(spark, data_dir).report(with_reason=True)
+    """The report plus the opt-in ``invalid_reason`` column, stored once and returned in row-id order."""
+    from refwatch.plans.profiling import materialize
+
+    report = ReferralData(spark, data_dir).report(with_reason=True, ordered=False)
+    return materialize(spark, report, "referral_report_with_reasons").orderBy("referral_details_id")

@@ -52,7 +52,7 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     The example is the column's first non-empty value in row-id order, found
     by one aggregate over the report; the dictionary is written as a table.
     """
-    report = ReferralData(spark, data_dir).report()
+    report = ReferralData(spark, data_dir).report(ordered=False)
     kinds = {f.name: f.dataType.simpleString() for f in report.schema.fields}
     firsts = report.agg(
         *[
@@ -110,7 +110,7 @@ def _violation_counts(report: DataFrame) -> dict[str, Column]:
 def report_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of report rows breaking each documented column constraint."""
     data = ReferralData(spark, data_dir)
-    report = format_report(data.evaluated(numbered=True), extra=("is_reward_granted",))
+    report = format_report(data.evaluated(numbered=True), extra=("is_reward_granted",), ordered=False)
     checks = _violation_counts(report)
     per_row = report.agg(*[F.count_if(cond).alias(name) for name, cond in checks.items()])
     per_row = per_row.select(

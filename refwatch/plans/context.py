@@ -63,8 +63,8 @@ class ReferralData:
         """Flattened referrals with checks, verdicts, reasons, flags and category."""
         return evaluate(self.flat_numbered if numbered else self.flat, semantics)
 
-    def report(self, semantics: str = "documented", with_reason: bool = False) -> DataFrame:
-        """The 22-column report (plus ``invalid_reason`` when asked), ordered by row id."""
+    def report(self, semantics: str = "documented", with_reason: bool = False, ordered: bool = True) -> DataFrame:
+        """The 22-column report (plus ``invalid_reason`` when asked), ordered by row id unless told otherwise."""
         extra = ("invalid_reason",) if with_reason else ()
-        return format_report(self.evaluated(semantics, numbered=True), extra)
+        return format_report(self.evaluated(semantics, numbered=True), extra, ordered=ordered)
 

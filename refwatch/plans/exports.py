@@ -45,8 +45,10 @@ def referral_report_csv_export(spark: SparkSession, data_dir: str, output_dir: s
     prepare_session(spark)
     out = output_dir or new_run_dir(spark, "referral_report_csv")
     csv_path = os.path.join(out, "csv")
-    report = ReferralData(spark, data_dir).report()
-    write_csv(report, csv_path)
+    report = ReferralData(spark, data_dir).report(ordered=False)
+    table_path = os.path.join(out, "table")
+    report.write.mode("errorifexists").parquet(table_path)
+    write_csv(spark.read.parquet(table_path).orderBy("referral_details_id"), csv_path)
     return read_report_csv(spark, csv_path)
 
 

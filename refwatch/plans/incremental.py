@@ -129,7 +129,7 @@ def incremental_referral_audit(spark: SparkSession, data_dir: str, target_dir: s
             "referral_details_id",
             F.coalesce(F.col("_old_id"), F.col("referral_details_id") + F.lit(top)).cast("bigint"),
         )
-    rows = format_report(fresh).select(*REPORT_COLUMNS)
+    rows = format_report(fresh, ordered=False).select(*REPORT_COLUMNS)
     merged = rows if kept is None else kept.select(*REPORT_COLUMNS).unionByName(rows)
 
     version_dir = os.path.join(target, f"v={(versions[-1] + 1) if versions else 1}")
