@@ -240,3 +240,14 @@ links AS ({_LINKS})
               "NOT coalesce(user_referral_id IN (SELECT referral_id FROM c_refs WHERE referral_id IS NOT NULL), false)"),
     )
 )
+
+REFERRER_BURST_WINDOWS_SQL = f"""WITH c_refs AS ({_CLEAN['user_referrals']})
+SELECT referral_id, referrer_id, referral_at, count(*) OVER (PARTITION BY referrer_id ORDER BY referral_at
+    RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND CURRENT ROW) AS referrals_7d
+FROM c_refs WHERE referrer_id IS NOT NULL AND referral_at IS NOT NULL"""
+
+LATE_ARRIVING_LOGS_SQL = f"""WITH c_logs AS ({_CLEAN['user_referral_logs']}),
+seen AS (SELECT id, user_referral_id, created_at,
+    max(created_at) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_max FROM c_logs)
+SELECT id, user_referral_id, created_at, (epoch_us(seen_max) - epoch_us(created_at)) {_HOURS} AS lateness_hours
+FROM seen WHERE created_at IS NOT NULL AND seen_max > created_at + INTERVAL 24 HOURS"""
