@@ -80,3 +80,33 @@ def running_max_before(df: DataFrame, order: str, value: str, out: str, bucket_w
         .withColumn(out, F.greatest("_prefix", "_inside"))
         .drop("_bucket", "_inside", "_prefix")
     )
+
+
+def previous_non_null(
+    df: DataFrame, key: str, order: str, cols: list[str], prefix: str = "prev_", bucket_width: int = 1 << 20
+) -> DataFrame:
+    """Add ``prefix + c`` for each of ``cols``: the latest non-null value among earlier rows of the same key.
+
+    ``order`` must be a unique integer.  Each key's rows are cut into
+    fixed-width ``order`` ranges.  The latest non-null value of every range
+    (a grouped ``max_by`` that combines partially) is carried forward over
+    the key's small range table, and the part inside a range is a running
+    window over at most ``bucket_width`` rows, so a key holding a large
+    share of all rows is still spread over many tasks.
+    """
+    tagged = df.withColumn("_bucket", F.floor(F.col(order) / bucket_width))
+    per_bucket = tagged.groupBy(key, "_bucket").agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_last{i}") for i, c in enumerate(cols)]
+    )
+    earlier_buckets = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(
+        key, "_bucket", *[F.last(f"_last{i}", ignorenulls=True).over(earlier_buckets).alias(f"_before{i}") for i in range(len(cols))]
+    )
+    earlier_rows = Window.partitionBy(key, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = tagged.select(
+        "*", *[F.last(F.col(c), ignorenulls=True).over(earlier_rows).alias(f"_inside{i}") for i, c in enumerate(cols)]
+    )
+    joined = inside.join(carried, [key, "_bucket"])
+    return joined.select(
+        *df.columns, *[F.coalesce(f"_inside{i}", f"_before{i}").alias(prefix + c) for i, c in enumerate(cols)]
+    )

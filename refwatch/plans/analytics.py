@@ -9,7 +9,7 @@ from refwatch.functions.times import resolve_zone, to_local
 from refwatch.operators import collapse, localize
 from refwatch.operators.joins import left_join
 from refwatch.operators.rules import FRAUD_FLAGS, SUCCESSFUL, referral_instant, transaction_instant
-from refwatch.operators.windows import running_max_before, trailing_count
+from refwatch.operators.windows import previous_non_null, running_max_before, trailing_count
 from refwatch.plans.audit import transaction_links
 from refwatch.plans.context import ReferralData
 
@@ -84,21 +84,20 @@ def repeated_referee_phones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each member's name, phone, club and zone change across snapshots (nulls skipped)."""
+    """How often each member's name, phone, club and zone change across snapshots (nulls skipped).
+
+    Each snapshot is compared with the member's latest earlier non-null
+    value of the attribute, found in id ranges so that a member with a huge
+    history is never sorted in one task.
+    """
     members = ReferralData(spark, data_dir).clean["user_logs"]
-    w = Window.partitionBy("user_id").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     attrs = {"name": "name_changes", "phone_number": "phone_changes", "homeclub": "club_changes", "timezone_homeclub": "zone_changes"}
-    flagged = members.select(
+    prior = previous_non_null(members.select("user_id", "id", "is_deleted", *attrs), "user_id", "id", list(attrs))
+    flagged = prior.select(
         "user_id",
         "is_deleted",
         *[
-            (
-                F.col(c).isNotNull()
-                & F.last(F.col(c), ignorenulls=True).over(w).isNotNull()
-                & (F.col(c) != F.last(F.col(c), ignorenulls=True).over(w))
-            )
-            .cast("int")
-            .alias(out)
+            (F.col(c).isNotNull() & F.col(f"prev_{c}").isNotNull() & (F.col(c) != F.col(f"prev_{c}"))).cast("int").alias(out)
             for c, out in attrs.items()
         ],
     )

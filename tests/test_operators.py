@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from refwatch.operators.graph import connected_components, shortest_generation
 from refwatch.operators.profile import profile_table
-from refwatch.operators.windows import running_max_before, trailing_count
+from refwatch.operators.windows import previous_non_null, running_max_before, trailing_count
 
 
 def test_trailing_count_matches_brute_force(spark):
@@ -60,6 +60,24 @@ def _components(edges):
     return {n: min(g) for g in groups.values() for n in g}
 
 
+def test_previous_non_null_matches_brute_force(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(700):
+        key = "hot" if i % 3 == 0 else f"m{rng.randrange(15)}"
+        a = None if rng.random() < 0.3 else rng.choice(["x", "y", "z"])
+        b = None if i % 5 == 0 else str(rng.randrange(3))
+        rows.append((key, i * 2 + rng.randrange(2), a, b))
+    df = spark.createDataFrame(rows, "k string, id long, a string, b string")
+    got = {r.id: (r.prev_a, r.prev_b) for r in previous_non_null(df, "k", "id", ["a", "b"], bucket_width=16).collect()}
+    assert len(got) == len(rows)
+    for key, i, _, _ in rows:
+        earlier = sorted((j, a, b) for k, j, a, b in rows if k == key and j < i)
+        want_a = next((a for _, a, _ in reversed(earlier) if a is not None), None)
+        want_b = next((b for _, _, b in reversed(earlier) if b is not None), None)
+        assert got[i] == (want_a, want_b), i
+
+
 def test_connected_components_match_union_find(spark):
     rng = random.Random(11)
     edges = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(0, 60)]
