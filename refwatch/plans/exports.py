@@ -52,34 +52,62 @@ def referral_report_csv_export(spark: SparkSession, data_dir: str, output_dir: s
     return read_report_csv(spark, csv_path)
 
 
-def _aligned(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
-    """Number repeated keys so that two copies of a table can be lined up row by row."""
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in cols])
-    return df.withColumn("_occurrence", F.row_number().over(w))
+def _residual(df: DataFrame, side: str, other: str, cols: list[str], key: str) -> DataFrame:
+    """Row groups of ``side`` left over after pairing identical rows, with their occurrence span in the key.
+
+    Groups of one key are laid end to end in the order of all columns; a
+    group of ``n`` copies covers occurrences [lo, lo + n).
+    """
+    n = F.col(f"{side}._n") - F.coalesce(F.col(f"{other}._n"), F.lit(0))
+    left = df.where(F.col(f"{side}._n").isNotNull() & (n > 0)).select(
+        *[F.col(f"{side}.`{c}`").alias(c) for c in cols], n.alias("_n")
+    )
+    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in cols]).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    return left.withColumn("_lo", F.coalesce(F.sum("_n").over(w), F.lit(0))).withColumn("_hi", F.col("_lo") + F.col("_n"))
 
 
 def _roundtrip_counts(stored: DataFrame, read: DataFrame, table: str) -> DataFrame:
+    """Rows read and cells that differ between a stored table and its re-read copy.
+
+    Identical rows are paired first as counted groups, so copies of one row
+    (however many) never meet in one task.  Only the rows left over are
+    lined up by key and occurrence, and their cells compared.
+    """
     cols = stored.columns
     key = cols[0]
-    left = _aligned(stored, key, cols).select(
-        *[F.col(c).alias(f"s_{c}") for c in cols], F.col("_occurrence").alias("s_occ"), F.lit(True).alias("s_row")
-    )
-    right = _aligned(read, key, cols).select(
-        *[F.col(c).alias(f"r_{c}") for c in cols], F.col("_occurrence").alias("r_occ"), F.lit(True).alias("r_row")
-    )
-    joined = left.join(
-        right, (left[f"s_{key}"].eqNullSafe(right[f"r_{key}"])) & (left["s_occ"] == right["r_occ"]), "full"
+    s = stored.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).alias("s")
+    r = read.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).alias("r")
+    same = reduce(lambda a, b: a & b, [F.col(f"s.`{c}`").eqNullSafe(F.col(f"r.`{c}`")) for c in cols])
+    paired = s.join(r, same, "full")
+    rows_read = paired.agg(F.coalesce(F.sum("r._n"), F.lit(0)).alias("_v"), F.lit("rows").alias("_part"))
+
+    left = _residual(paired, "s", "r", cols, key)
+    right = _residual(paired, "r", "s", cols, key)
+    left = left.select(*[F.col(c).alias(f"s_{c}") for c in cols], *[F.col(c).alias(f"s{c}") for c in ("_n", "_lo", "_hi")])
+    right = right.select(*[F.col(c).alias(f"r_{c}") for c in cols], *[F.col(c).alias(f"r{c}") for c in ("_n", "_lo", "_hi")])
+    overlap = left.join(
+        right,
+        left[f"s_{key}"].eqNullSafe(right[f"r_{key}"]) & (left["s_lo"] < right["r_hi"]) & (right["r_lo"] < left["s_hi"]),
     )
     diffs: Column = reduce(
         lambda acc, c: acc + (~F.col(f"s_{c}").eqNullSafe(F.col(f"r_{c}"))).cast("long"), cols, F.lit(0).cast("long")
     )
-    one_sided = F.col("s_row").isNull() | F.col("r_row").isNull()
-    mismatched = F.when(one_sided, F.lit(len(cols))).otherwise(diffs)
-    return joined.agg(
+    span = F.least("s_hi", "r_hi") - F.greatest("s_lo", "r_lo")
+    lined_up = overlap.agg(F.coalesce(F.sum(span * diffs), F.lit(0)).alias("_v"), F.lit("cells").alias("_part"))
+    left_keys = left.groupBy(F.col(f"s_{key}").alias("_k")).agg(F.sum("s_n").alias("_a"))
+    right_keys = right.groupBy(F.col(f"r_{key}").alias("_k2")).agg(F.sum("r_n").alias("_b"))
+    unpaired = left_keys.join(right_keys, left_keys["_k"].eqNullSafe(right_keys["_k2"]), "full").agg(
+        (F.coalesce(F.sum(F.abs(F.coalesce("_a", F.lit(0)) - F.coalesce("_b", F.lit(0)))), F.lit(0)) * len(cols)).alias("_v"),
+        F.lit("cells").alias("_part"),
+    )
+    parts = rows_read.unionByName(lined_up).unionByName(unpaired)
+    return parts.agg(
         F.lit(table).alias("table_name"),
-        F.count("r_row").alias("rows_read"),
+        F.sum(F.when(F.col("_part") == "rows", F.col("_v"))).cast("bigint").alias("rows_read"),
         F.lit(len(read.columns)).cast("bigint").alias("columns_read"),
-        F.coalesce(F.sum(mismatched), F.lit(0)).cast("bigint").alias("mismatched_values"),
+        F.sum(F.when(F.col("_part") == "cells", F.col("_v"))).cast("bigint").alias("mismatched_values"),
     )
 
 
