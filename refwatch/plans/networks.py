@@ -54,31 +54,36 @@ def referral_chain_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of referrals sharing a referee, a referee phone or a transaction.
 
-    Each referral is linked to one node per shared attribute value (a star,
-    never all pairs), and clusters are the connected components of that
-    graph restricted to referrals.
+    Each shared value is turned into a star: every referral holding it is
+    linked to the least referral holding it (a grouped minimum that combines
+    partially, never all pairs).  Values held by one referral link nothing
+    and drop out, so the graph that is iterated holds only referrals that
+    share something, and its paths are half as long as through value nodes.
+    Clusters are the connected components of those stars.
     """
     data = ReferralData(spark, data_dir)
     refs = data.clean["user_referrals"]
     links = transaction_links(data).select("referral_id", "transaction_key")
     attrs = refs.select("referral_id", "referee_id", "referee_phone").join(links, "referral_id", "left")
-    node = F.concat(F.lit("r"), F.col("referral_id"))
+    held = (
+        attrs.select("referral_id", F.concat(F.lit("i"), F.col("referee_id")).alias("value"))
+        .unionByName(attrs.select("referral_id", F.concat(F.lit("p"), F.col("referee_phone")).alias("value")))
+        .unionByName(attrs.select("referral_id", F.concat(F.lit("t"), F.col("transaction_key")).alias("value")))
+        .where(F.col("value").isNotNull())
+    )
+    hubs = held.groupBy("value").agg(F.min("referral_id").alias("hub"), F.count(F.lit(1)).alias("_holders"))
     edges = (
-        attrs.select(node.alias("src"), F.concat(F.lit("i"), F.col("referee_id")).alias("dst"))
-        .unionByName(attrs.select(node.alias("src"), F.concat(F.lit("p"), F.col("referee_phone")).alias("dst")))
-        .unionByName(attrs.select(node.alias("src"), F.concat(F.lit("t"), F.col("transaction_key")).alias("dst")))
-        .where(F.col("dst").isNotNull())
+        held.join(hubs.where(F.col("_holders") >= 2), "value")
+        .where(F.col("referral_id") != F.col("hub"))
+        .select(F.col("referral_id").alias("src"), F.col("hub").alias("dst"))
+        .distinct()
     )
-    comps = connected_components(edges).where(F.col("node").startswith("r"))
-    comps = comps.select(F.expr("substring(node, 2)").alias("referral_id"), "component")
+    comps = connected_components(edges).select(F.col("node").alias("referral_id"), F.col("component").alias("cluster_id"))
     members = comps.join(refs.select("referral_id", "referrer_id"), "referral_id")
-    clusters = members.groupBy("component").agg(
-        F.min("referral_id").alias("cluster_id"),
+    clusters = members.groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("cluster_size"),
         F.count_distinct("referrer_id").alias("cluster_referrers"),
     )
-    return (
-        comps.join(clusters, "component")
-        .where(F.col("cluster_size") >= 2)
-        .select("referral_id", "cluster_id", "cluster_size", F.col("cluster_referrers").cast("bigint"))
+    return comps.join(clusters, "cluster_id").select(
+        "referral_id", "cluster_id", "cluster_size", F.col("cluster_referrers").cast("bigint")
     )
