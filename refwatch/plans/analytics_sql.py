@@ -8,7 +8,10 @@ and evaluated CTEs of ``audit_sql``.
 
 from __future__ import annotations
 
-from refwatch.plans.audit_sql import _BASE, _CLEAN, _evaluated, _zone
+from pyspark.sql.types import StringType
+
+from refwatch.plans.audit_sql import _BASE, _CLEAN, _TOKENS, _evaluated, _zone
+from refwatch.sources.schemas import REFERRAL_TABLES, TABLE_SCHEMAS
 
 # The ten checks of a successful referral, in their documented order.
 _CHECK_NAMES = (
@@ -251,3 +254,11 @@ seen AS (SELECT id, user_referral_id, created_at,
     max(created_at) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_max FROM c_logs)
 SELECT id, user_referral_id, created_at, (epoch_us(seen_max) - epoch_us(created_at)) {_HOURS} AS lateness_hours
 FROM seen WHERE created_at IS NOT NULL AND seen_max > created_at + INTERVAL 24 HOURS"""
+
+NULL_TOKEN_COUNTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) FILTER (WHERE {f.name} IS NULL) AS null_values, "
+    f"count(*) FILTER (WHERE {f.name} IN {_TOKENS}) AS token_values FROM {table}"
+    for table in REFERRAL_TABLES
+    for f in TABLE_SCHEMAS[table].fields
+    if isinstance(f.dataType, StringType)
+)
