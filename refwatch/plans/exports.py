@@ -72,8 +72,9 @@ def _roundtrip_counts(stored: DataFrame, read: DataFrame, table: str) -> DataFra
     """Rows read and cells that differ between a stored table and its re-read copy.
 
     Identical rows are paired first as counted groups, so copies of one row
-    (however many) never meet in one task.  Only the rows left over are
-    lined up by key and occurrence, and their cells compared.
+    (however many) never meet in one task.  When every group pairs up, that
+    one pass is the answer; otherwise the rows left over are lined up by key
+    and occurrence, and their cells compared.
     """
     cols = stored.columns
     key = cols[0]
@@ -81,6 +82,16 @@ def _roundtrip_counts(stored: DataFrame, read: DataFrame, table: str) -> DataFra
     r = read.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).alias("r")
     same = reduce(lambda a, b: a & b, [F.col(f"s.`{c}`").eqNullSafe(F.col(f"r.`{c}`")) for c in cols])
     paired = s.join(r, same, "full")
+    differs = F.col("s._n").isNull() | F.col("r._n").isNull() | (F.col("s._n") != F.col("r._n"))
+    totals = paired.agg(
+        F.coalesce(F.sum("r._n"), F.lit(0)).alias("rows_read"), F.count_if(differs).alias("differing_groups")
+    ).collect()[0]
+    if totals["differing_groups"] == 0:
+        # Every row came back as stored: one pass settles it.
+        return paired.sparkSession.createDataFrame(
+            [(table, totals["rows_read"], len(read.columns), 0)],
+            "table_name string, rows_read bigint, columns_read bigint, mismatched_values bigint",
+        )
     rows_read = paired.agg(F.coalesce(F.sum("r._n"), F.lit(0)).alias("_v"), F.lit("rows").alias("_part"))
 
     left = _residual(paired, "s", "r", cols, key)
