@@ -17,7 +17,7 @@ from refwatch.llm.disclosure import redact
 from refwatch.llm.lines import drop_common_lines
 from refwatch.llm.near_duplicates import keep_one_per_class
 from refwatch.llm.packing import pack_documents
-from refwatch.llm.quality import score_quality
+from refwatch.llm.quality import keep_good
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return score_quality(docs).where("kept").select(*docs.columns)
+    return keep_good(docs)
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refwatch.llm.corpus import read_corpus
+from refwatch.llm.corpus import read_corpus, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -165,6 +165,14 @@ def score_quality(docs: DataFrame) -> DataFrame:
     return df.select(*[c for c in docs.columns if c not in {*added, *distances}], *added, *distances)
 
 
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``score_quality`` keeps, with the same columns."""
+    # Filtering the stored verdicts keeps the optimiser from moving the filter below the steps that compute
+    # them, which would nest and repeat these steps.
+    judged = stored(score_quality(docs).select(*docs.columns, F.col("kept").alias("_kept")), "judged")
+    return judged.where("_kept").select(*docs.columns)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, distances and the verdict for every document."""
     return score_quality(read_corpus(spark, data_dir).select("doc_id", "text", "lang")).drop("text", "lang")
