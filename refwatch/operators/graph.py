@@ -10,12 +10,15 @@ on each executor first.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refwatch.session import shared_dir
 
-MAX_ROUNDS = 200
+# The search keeps each round's nodes as a piece of its own, and joins the pieces into one after so many rounds.
+_PIECES = 16
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -26,34 +29,31 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component): each node of ``edges`` labelled with the least node id of its component.
 
-    Min-label propagation with pointer jumping: every round a node takes the
-    least label among itself and its neighbours, then the label of its
-    label, which halves the length of label chains.  Labels only decrease
-    and stay inside the component, so the fixpoint labels every node with
-    the component's least id.
+    Every node points to a label, at first itself.  Each round looks at the
+    labels of the neighbours' labels and offers the least of them to the node
+    and to the node it points to, so whole trees are hooked onto each other
+    and flattened at once.  The number of rounds grows with the logarithm of
+    a component's diameter; it has no limit.  Labels only decrease and stay
+    inside the component, so at the end they are its least id.
     """
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
         edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
     ).where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
     both = _checkpoint(both.distinct())
     labels = _checkpoint(both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(MAX_ROUNDS):
-        offers = both.join(labels.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node")).agg(
-            F.min("label").alias("offer")
-        )
-        step = labels.join(offers, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
-        parent = step.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = step.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        )
-        jumped = _checkpoint(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.isEmpty():
+    while True:
+        parents = labels.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+        known = labels.join(parents, "label")
+        least = both.join(known.select(F.col("node").alias("b"), "grand"), "b").groupBy(F.col("a").alias("node"))
+        offers = known.join(least.agg(F.min("grand").alias("offer")), "node")
+        lowest = F.least("offer", "grand")
+        own = offers.select("node", lowest.alias("label"), F.col("label").alias("old"))
+        hooked = offers.select(F.col("label").alias("node"), lowest.alias("label"), F.lit(None).alias("old"))
+        step = own.unionByName(hooked).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
+        step = _checkpoint(step)
+        labels = step.select("node", "label")
+        if step.where(F.col("label") != F.col("old")).isEmpty():
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError("connected components did not converge")
 
 
 def shortest_generation(edges: DataFrame, roots: DataFrame) -> DataFrame:
@@ -65,8 +65,9 @@ def shortest_generation(edges: DataFrame, roots: DataFrame) -> DataFrame:
     frontier by one hop and keeps only nodes not reached before.
     """
     frontier = _checkpoint(roots.select("node", F.lit(0).cast("bigint").alias("generation"), F.col("node").alias("root_id")))
-    reached = frontier
-    for _ in range(MAX_ROUNDS):
+    edges, pieces = _checkpoint(edges.select("src", "dst")), [frontier]
+    while True:
+        reached = reduce(DataFrame.unionByName, pieces)
         step = (
             frontier.join(edges.withColumnRenamed("src", "node"), "node")
             .groupBy(F.col("dst").alias("node"))
@@ -76,6 +77,5 @@ def shortest_generation(edges: DataFrame, roots: DataFrame) -> DataFrame:
         fresh = _checkpoint(step.join(reached.select("node"), "node", "left_anti"))
         if fresh.isEmpty():
             return reached
-        reached = _checkpoint(reached.unionByName(fresh))
+        pieces = [*pieces, fresh] if len(pieces) < _PIECES else [_checkpoint(reached.unionByName(fresh))]
         frontier = fresh
-    raise RuntimeError("breadth-first search did not finish")

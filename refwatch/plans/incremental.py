@@ -55,9 +55,10 @@ def _row_hash(df: DataFrame, cols: list[str]) -> Column:
 
 
 def _keyed_hash(df: DataFrame, key: str, alias: str) -> DataFrame:
+    """Sum of the row hashes and number of rows per key; unlike an exclusive or, a sum tells equal rows apart from none."""
     cols = df.columns
     return df.groupBy(F.col(key).alias(f"_{alias}_key")).agg(
-        F.bit_xor(_row_hash(df, cols)).alias(f"_{alias}_x"), F.count(F.lit(1)).alias(f"_{alias}_n")
+        F.sum(_row_hash(df, cols).cast("decimal(38,0)")).alias(f"_{alias}_x"), F.count(F.lit(1)).alias(f"_{alias}_n")
     )
 
 
@@ -86,7 +87,7 @@ def input_fingerprints(data: ReferralData) -> DataFrame:
     reward = _keyed_hash(raw["referral_rewards"], "id", "reward")
     df = df.join(reward, df["referral_reward_id"] == reward["_reward_key"], "left")
     parts = ["_own"] + [f"_{a}_{k}" for a in ("log", "member", "lead", "txn", "status", "reward") for k in ("x", "n")]
-    return df.select("referral_id", F.xxhash64(*[F.coalesce(F.col(p).cast("bigint"), F.lit(0)) for p in parts]).alias("fingerprint"))
+    return df.select("referral_id", F.xxhash64(*[F.coalesce(F.col(p).cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)")) for p in parts]).alias("fingerprint"))
 
 
 def incremental_referral_audit(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -99,7 +100,10 @@ def incremental_referral_audit(spark: SparkSession, data_dir: str, target_dir: s
     data = ReferralData(spark, data_dir)
     target = target_dir or new_run_dir(spark, "incremental_audit")
     versions = _committed_versions(spark, target)
-    fingerprints = input_fingerprints(data)
+    version_dir = os.path.join(target, f"v={(versions[-1] + 1) if versions else 1}")
+    stored_fingerprints = os.path.join(version_dir, "fingerprints")
+    input_fingerprints(data).write.mode("overwrite").parquet(stored_fingerprints)
+    fingerprints = spark.read.parquet(stored_fingerprints)
     numbered = data.numbered_referrals
 
     if versions:
@@ -132,8 +136,6 @@ def incremental_referral_audit(spark: SparkSession, data_dir: str, target_dir: s
     rows = format_report(fresh, ordered=False).select(*REPORT_COLUMNS)
     merged = rows if kept is None else kept.select(*REPORT_COLUMNS).unionByName(rows)
 
-    version_dir = os.path.join(target, f"v={(versions[-1] + 1) if versions else 1}")
     merged.write.mode("overwrite").parquet(os.path.join(version_dir, "report"))
-    fingerprints.write.mode("overwrite").parquet(os.path.join(version_dir, "fingerprints"))
     _commit(spark, version_dir)
     return spark.read.parquet(os.path.join(version_dir, "report")).orderBy("referral_details_id")

@@ -12,6 +12,7 @@ from refwatch.operators.clean import CLEANERS
 from refwatch.operators.enrich import flatten_referrals
 from refwatch.operators.rules import evaluate
 from refwatch.session import prepare_session
+from refwatch.sources.files import path_kind
 from refwatch.sources.schemas import TABLE_SCHEMAS
 from refwatch.sources.tables import read_table
 from refwatch.streaming.jobs import _run
@@ -82,6 +83,6 @@ def stream_referral_verdicts(
         verdicts.write_batch(evaluate(flatten_referrals(clean)).select(*VERDICT_COLUMNS), batch_id)
 
     _run(events, output_dir, handle, mode="append", name="verdicts")
-    if not os.path.exists(verdicts.path) and "://" not in verdicts.path:
+    if path_kind(spark, verdicts.path) is None:
         return spark.createDataFrame([], VERDICT_SCHEMA)
     return verdicts.current(spark)
