@@ -33,43 +33,23 @@ REPORT_COLUMNS = (
     "is_business_logic_valid",
 )
 
-# Files with more row-position buckets than this are numbered without
-# broadcasting the bucket offsets.
-_BROADCAST_BUCKETS = 100_000
-
 
 def add_row_id(df: DataFrame, order_col: str, name: str = "referral_details_id") -> DataFrame:
     """Number rows 1..N without gaps in stored order, without a single-task window.
 
-    ``order_col`` is a struct (file, pos) or (file, block, pos).  Rows are
-    bucketed by file (and block); each bucket's row count becomes an offset
-    through a window over the small bucket table, and a row's number is its
-    bucket offset plus its rank inside the bucket.  For Parquet, where
-    ``pos`` is the gapless row index of a file read in full, the rank is
-    ``pos + 1`` and no per-row window or shuffle is needed.
+    ``order_col`` is a struct (file, pos) or (file, block, pos), whose ``pos``
+    runs without gaps inside a file or block.  Each one's row count becomes an
+    offset through a window over the small table of files, and a row's number
+    is that offset plus its distance from the first ``pos``.
     """
     o = F.col(order_col)
     has_block = "block" in df.schema[order_col].dataType.fieldNames()
-    bucket = F.struct(o["file"], o["block"]) if has_block else F.struct(o["file"])
-    tagged = df.withColumn("_bucket", bucket)
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_rows").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    if has_block:
-        rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(o["pos"]))
-    else:
-        rank = o["pos"] + 1
-    files = len(df.inputFiles())
-    if files <= _BROADCAST_BUCKETS:
-        offsets = F.broadcast(offsets)
-    ranked = tagged.withColumn("_rank", rank)
-    return ranked.join(offsets, "_bucket").withColumn(name, (F.col("_offset") + F.col("_rank")).cast("bigint")).drop(
-        "_bucket", "_rank", "_offset"
-    )
+    tagged = df.withColumn("_bucket", F.struct(o["file"], o["block"]) if has_block else F.struct(o["file"]))
+    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"), F.min(o["pos"]).alias("_first"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    number = F.col("_offset") + o["pos"] - F.col("_first") + 1
+    return tagged.join(offsets, "_bucket").withColumn(name, number.cast("bigint")).drop("_bucket", "_first", "_offset")
 
 
 def blank(c: Column) -> Column:

@@ -15,6 +15,8 @@ from refwatch.operators.enrich import FLAT_COLUMNS, report_grain
 from refwatch.operators.joins import left_join
 from refwatch.operators.rules import CHECKS, FAILED, FRAUD_FLAGS, PENDING, source_category
 from refwatch.plans.context import ReferralData
+from refwatch.sources.csv import csv_columns
+from refwatch.sources.schemas import csv_file_name
 
 
 def _clean(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -226,6 +228,20 @@ def referral_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish_report(ReferralData(spark, data_dir).report(ordered=False), spark, output_dir, "referral_audit")
 
 
+def referral_audit_from_csv(spark: SparkSession, export_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The whole audit on seven CSV exports, in which columns may come in any order.
+
+    An export of the referrals without the referees' names or phones gives a
+    report without these columns.
+    """
+    from refwatch.plans.exports import publish_report
+
+    present = csv_columns(spark, f"{export_dir.rstrip('/')}/{csv_file_name('user_referrals')}")
+    report = ReferralData(spark, export_dir, fmt="csv").report(ordered=False)
+    missing = [name for name in ("referee_name", "referee_phone") if name not in present]
+    return publish_report(report.drop(*missing), spark, output_dir, "referral_audit_from_csv")
+
+
 def referral_audit_literal(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The audit with the original script's literal handling of missing transaction ids and log rows."""
     from refwatch.plans.exports import publish_report

@@ -52,18 +52,34 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.select(*cols).write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType, with_order: bool = False) -> DataFrame:
+def csv_columns(spark: SparkSession, path: str, multi_line: bool = True) -> list[str]:
+    """The column names in a CSV export's header line."""
+    options = CSV_READ_OPTIONS | {"multiLine": str(multi_line).lower()}
+    return spark.read.options(**options).csv(path).columns
+
+
+def read_csv_table(
+    spark: SparkSession, path: str, schema: StructType, with_order: bool = False, multi_line: bool = True
+) -> DataFrame:
     """Read a CSV export by header name: all text first, null tokens to null, then cast.
 
-    Columns bind by header name, not position (``enforceSchema=false`` makes
-    Spark check the header against the declared names).  Integer columns are
-    cast only after null tokens are removed, so ``NA`` never turns a whole
-    column into text.  ``with_order`` adds the stored position as
+    Columns may come in any order and are found by the names in the header;
+    a column that the export lacks is null, but the first one, the key, must
+    be there.  Files of one folder must share their header.  Integer columns
+    are cast only after null tokens are removed, so ``NA`` never turns a whole
+    column into text.  Without line breaks inside fields, ``multi_line=False``
+    lets Spark split large files.  ``with_order`` adds the stored position as
     (file, block start, increasing id), which sorts rows of one file in order.
     """
-    text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-    raw = spark.read.schema(text_schema).options(**CSV_READ_OPTIONS).csv(path)
-    cols = [null_if_token(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    names = csv_columns(spark, path, multi_line)
+    if schema.fieldNames()[0] not in names:
+        raise ValueError(f"{path} has no column {schema.fieldNames()[0]}")
+    text_schema = StructType([StructField(name, StringType(), True) for name in names])
+    options = CSV_READ_OPTIONS | {"multiLine": str(multi_line).lower()}
+    raw = spark.read.schema(text_schema).options(**options).csv(path)
+    cols = [
+        (null_if_token(f.name) if f.name in names else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields
+    ]
     if with_order:
         cols.append(
             F.struct(
