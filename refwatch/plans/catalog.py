@@ -111,6 +111,7 @@ def report_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of report rows breaking each documented column constraint."""
     data = ReferralData(spark, data_dir)
     report = format_report(data.evaluated(numbered=True), extra=("is_reward_granted",), ordered=False)
+    report = materialize(spark, report, "report_for_constraints")
     checks = _violation_counts(report)
     per_row = report.agg(*[F.count_if(cond).alias(name) for name, cond in checks.items()])
     per_row = per_row.select(

@@ -70,6 +70,17 @@ TABLE_SCHEMAS: dict[str, StructType] = {
 
 REFERRAL_TABLES: tuple[str, ...] = tuple(TABLE_SCHEMAS)
 
+# Days added to memberships; only the reward ledger reads it.
+TABLE_SCHEMAS["membership_extensions"] = _schema(
+    ("id", L),
+    ("user_id", S),
+    ("referral_id", S),
+    ("days_added", S),
+    ("reason", S),
+    ("applied_at", S),
+    ("is_reversed", S),
+)
+
 # What each table holds and how it joins the referral; used by the overview
 # and documentation jobs.
 TABLE_DESCRIPTIONS: dict[str, tuple[str, str]] = {

@@ -8,8 +8,9 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from refwatch.sources.csv import read_csv_table
+from refwatch.sources.csv import csv_columns, read_csv_table, typed_by_values
 from refwatch.sources.schemas import REFERRAL_TABLES, TABLE_SCHEMAS, csv_file_name
 
 # Name of the optional column holding each row's stored position: a struct of
@@ -40,14 +41,34 @@ def read_table(
     if fmt == "csv":
         return read_csv_table(spark, path, schema, with_order=with_order)
     df = spark.read.schema(schema).format(fmt).load(path)
-    if with_order:
-        df = df.select(
-            *schema.fieldNames(),
-            F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("pos")).alias(
-                ORDER_COLUMN
-            ),
-        )
-    return df
+    return _with_order(df) if with_order else df
+
+
+def _with_order(df: DataFrame) -> DataFrame:
+    position = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("pos"))
+    return df.select("*", position.alias(ORDER_COLUMN))
+
+
+def _is_missing_path(error: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(error)
+
+
+def read_any_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame | None:
+    """A table of any columns from ``<table>.parquet`` or ``<table>.csv``, with its stored order; None without a file."""
+    try:
+        return _with_order(spark.read.parquet(os.path.join(data_dir, f"{table}.parquet")))
+    except AnalysisException as error:
+        if not _is_missing_path(error):
+            raise
+    path = os.path.join(data_dir, f"{table}.csv")
+    try:
+        names = csv_columns(spark, path)
+    except AnalysisException as error:
+        if not _is_missing_path(error):
+            raise
+        return None
+    schema = StructType([StructField(name, StringType()) for name in names])
+    return typed_by_values(read_csv_table(spark, path, schema, with_order=True))
 
 
 def load_tables(
@@ -70,7 +91,7 @@ def load_tables(
         try:
             catalog[table] = read_table(spark, data_dir, table, fmt=fmt, with_order=with_order)
         except AnalysisException as exc:
-            if on_missing == "skip" and "PATH_NOT_FOUND" in str(exc):
+            if on_missing == "skip" and _is_missing_path(exc):
                 continue
             raise
     return catalog
