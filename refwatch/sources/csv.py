@@ -94,7 +94,8 @@ def read_csv_table(
 def typed_by_values(df: DataFrame) -> DataFrame:
     """Text columns become bigint or double where all their values are such numbers; empty columns stay text."""
     texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    whole = [F.bool_and(F.col(c).rlike("^-?[0-9]+$") & F.col(c).try_cast("bigint").isNotNull()) for c in texts]
+    integer = {c: F.col(c).rlike("^-?[0-9]+$") & F.col(c).try_cast("bigint").isNotNull() for c in texts}
+    whole = [F.bool_and(F.when(F.col(c).isNotNull(), integer[c])) for c in texts]
     number = [F.bool_and(F.col(c).rlike(r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$")) for c in texts]
     found = df.agg(F.array(*whole).alias("whole"), F.array(*number).alias("number")).first()
     kinds = ["bigint" if w else "double" if n else "string" for w, n in zip(found["whole"], found["number"], strict=True)]

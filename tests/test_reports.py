@@ -56,7 +56,7 @@ def test_profile_of_missing_tables_is_empty(spark, tmp_path):
 
 
 def test_profile_of_any_files(spark, tmp_path):
-    rows = [("1", "1.5", "x"), ("-2", "2", None), ("1", "3", "x, y")]
+    rows = [("1", "1.5", "x"), ("-2", "2", None), (None, "3", "x, y")]
     write_csv(spark.createDataFrame(rows, "n string, d string, t string").coalesce(1), f"{tmp_path}/a.csv")
     nested = [([1.0, 2.0], {"k": 1, "l": 2}, float("nan")), ([1.0, 2.0], {"l": 2, "k": 1}, 0.5), (None, {"k": 2}, 0.5)]
     spark.createDataFrame(nested, "v array<double>, m map<string,int>, x double").coalesce(1).write.parquet(f"{tmp_path}/b.parquet")
