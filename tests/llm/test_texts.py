@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from refwatch.llm.disclosure import protected_spans, redact
 from refwatch.llm.lines import LineRuns, drop_common_lines, line_hashes
-from refwatch.llm.near_duplicates import keep_one_per_class, near_duplicate_classes
+from refwatch.llm.near_duplicates import ShingleWeights, keep_one_per_class, linked_classes, near_duplicate_classes
 from refwatch.llm.quality import keep_good, score_quality
 from refwatch.llm.winnowing import fingerprint_documents, winnow, with_next
 from tests.llm.rows import ODD_TEXTS, documents, words
@@ -79,6 +79,17 @@ def test_near_copies_share_a_class(spark):
     assert {r["doc_id"] for r in keep_one_per_class(docs).collect()} == set(classes.values())
 
 
+def test_bands_with_many_classes_are_compared_to_the_end(spark):
+    texts = []
+    for i in range(25):
+        own = words(60, 1000 + i)
+        texts += [" ".join(own), " ".join([*own[:-1], "changed"])]
+    # Five pairs share a small band, the other twenty a large one.
+    members = spark.createDataFrame([(i, int(i >= 10)) for i in range(50)], "doc_id long, band long")
+    found = linked_classes(members, documents(spark, texts).select("doc_id", "text"), ShingleWeights({}))
+    assert {r["doc_id"]: r["class"] for r in found.collect()} == {i: i - i % 2 for i in range(50)}
+
+
 def test_fingerprints_keep_the_match_guarantee(spark):
     shared = " ".join(words(60, 2))
     one, two = (winnow(" ".join(words(80, s)) + shared + " ".join(words(50, s + 1))) for s in (11, 21))
