@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from refwatch.llm.disclosure import protected_spans, redact
 from refwatch.llm.lines import LineRuns, drop_common_lines, line_hashes
-from refwatch.llm.near_duplicates import ShingleWeights, keep_one_per_class, linked_classes, near_duplicate_classes
+from refwatch.llm.near_duplicates import ShingleWeights, common_shingles, keep_one_per_class, linked_classes, near_duplicate_classes
 from refwatch.llm.quality import keep_good, score_quality
 from refwatch.llm.winnowing import fingerprint_documents, winnow, with_next
 from tests.llm.rows import ODD_TEXTS, documents, words
@@ -90,6 +90,11 @@ def test_bands_with_many_classes_are_compared_to_the_end(spark):
     assert {r["doc_id"]: r["class"] for r in found.collect()} == {i: i - i % 2 for i in range(50)}
 
 
+def test_shares_of_shingles_in_small_partitions(spark):
+    texts = ["one passage of five words" if i % 3 == 0 else " ".join(words(9, i)) for i in range(60)]
+    assert list(common_shingles(documents(spark, texts).repartition(20)).values()) == [1 / 3]
+
+
 def test_fingerprints_keep_the_match_guarantee(spark):
     shared = " ".join(words(60, 2))
     one, two = (winnow(" ".join(words(80, s)) + shared + " ".join(words(50, s + 1))) for s in (11, 21))
