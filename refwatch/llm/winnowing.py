@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from refwatch.llm.corpus import read_corpus
 
 GRAM = 16  # characters; a power of two, as the hash doubles its length
-WINDOW = 128  # hashes; a power of two
+WINDOW = 16  # hashes; a power of two.  Small, so that a shared sentence and half of a short text keep common hashes
 _BLOCK = 1 << 20  # characters hashed at once, so memory stays bounded for any text
 _POSITION_BITS = 24
 _FINGERPRINT = T.StructType().add("hashes", T.ArrayType(T.LongType())).add("positions", T.ArrayType(T.IntegerType()))

@@ -103,6 +103,13 @@ def test_fingerprints_keep_the_match_guarantee(spark):
     assert rows[6]["hashes"] == rows[7]["hashes"] and rows[0]["hashes"] == []
 
 
+def test_short_texts_share_hashes_after_an_edit():
+    for seed in range(50):
+        text, other = (" ".join(words(20, s))[:100] for s in (seed, 1000 + seed))
+        edited = text[:50] + other[:50]
+        assert set(winnow(text)[0].tolist()) & set(winnow(edited)[0].tolist())
+
+
 def test_next_document_goes_down_and_around(spark):
     docs = documents(spark, [hashlib.md5(str(i).encode()).hexdigest() for i in range(50)])
     following = {r["doc_id"]: r["next_source"] for r in with_next(docs.withColumn("source", F.col("doc_id")), ["source"]).collect()}
