@@ -45,7 +45,8 @@ COMMON_WORDS = {
 MIN_JUDGED_CHARACTERS = 200
 MIN_JUDGED_WORDS = 50
 MAX_CHARACTER_DISTANCE = 0.2
-MAX_WORD_DISTANCE = 0.55
+# A text without any common word has a distance of 0.35 (de) to 0.43 (es).
+MAX_WORD_DISTANCE = 0.34
 
 
 def jensen_shannon(shares: Column, reference: Sequence[float]) -> Column:
@@ -142,7 +143,8 @@ def score_quality(docs: DataFrame) -> DataFrame:
     df = df.withColumn("character_distance", _nearest(df, by_characters))
 
     listed = sorted({w for words in COMMON_WORDS.values() for w in words})
-    df = df.withColumn("_common", F.filter("_words", lambda w: w.isin(listed)))
+    plain = F.split(F.lower(F.regexp_replace(text, r"[^\p{L}\p{M}\s]+", "")), r"\s+")
+    df = df.withColumn("_common", F.filter(plain, lambda w: w.isin(listed)))
 
     def share(word: Column) -> Column:
         return (F.size("_common") - F.size(F.array_remove("_common", word))) / F.col("n_words")

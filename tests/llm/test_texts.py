@@ -36,6 +36,14 @@ def test_quality_counts_and_verdicts(spark):
     assert keep_good(documents(spark, good)).count() == 3
 
 
+def test_text_without_common_words_is_not_kept(spark):
+    prose = PROSE + " ".join(words(40, 1))
+    texts = [" ".join(words(80, 7)), prose, prose.replace("the ", "The, ")]
+    rows = {r["doc_id"]: r for r in score_quality(documents(spark, texts)).collect()}
+    assert [(rows[i]["base_failed"], rows[i]["kept"]) for i in range(3)] == [(False, False), (False, True), (False, True)]
+    assert rows[1]["word_distance"] == rows[2]["word_distance"]
+
+
 def test_lines_in_many_documents_go(spark):
     texts = [f"own {i}\n  Shared LINE\t\n\nlast" for i in range(4)] + [None, "shared line", "last"]
     cleaned = {r["doc_id"]: r for r in drop_common_lines(documents(spark, texts), min_documents=5, batches=2).collect()}
