@@ -140,7 +140,8 @@ def fingerprint_links(fingerprints: DataFrame, distance: int = DISTANCE, masks:
     marked = stored(_with_crowds(fingerprints, masks), "fingerprints")
     variants = _variants(marked, masks)
     sparse = variants.where("not crowded")
-    other = sparse.select("variant", "key", F.col("fingerprint").alias("other"))
+    # Merged, because Spark takes the table for as small as the fingerprints it is made of and would send it everywhere.
+    other = sparse.select("variant", "key", F.col("fingerprint").alias("other")).hint("merge")
     linked = (F.bit_count(_differing("fingerprint", "other")) <= distance) & (
         _differing("fingerprint", "other").bitwiseAND(F.col("parted")) == F.col("parted")
     )
