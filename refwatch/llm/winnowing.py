@@ -8,6 +8,8 @@ therefore always share a hash, and its positions show where.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -120,6 +122,15 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return kept.withColumns({"hashes": F.col("_kept.hashes"), "positions": F.col("_kept.positions")}).drop("_kept")
 
 
+@F.pandas_udf(T.StructType([T.StructField(name, T.ArrayType(T.LongType())) for name in ("own", "next", "edited")]))
+def _compared(texts: pd.Series, following: pd.Series, edited: pd.Series) -> pd.DataFrame:
+    """The hashes of each text, the next one and an edited one.  The next text is mostly that of the next row, so it is remembered."""
+    hashes = lru_cache(maxsize=2)(lambda text: winnow(text)[0])
+    rows = [(hashes(own), winnow(changed)[0], hashes(after)) for own, after, changed in zip(texts, following, edited, strict=True)]
+    own, changed, after = zip(*rows, strict=True) if rows else ((), (), ())
+    return pd.DataFrame({"own": own, "next": after, "edited": changed}, index=texts.index)
+
+
 def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far fingerprints follow an edit: each document against itself with its second half exchanged.
 
@@ -127,17 +138,17 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     likeness to the edited text should be well above that to the next document.
     """
     docs = read_corpus(spark, data_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(fingerprint_documents(docs).drop("positions"), ["text", "hashes"])
+    pairs = with_next(docs, ["text"])
     n_chars = F.length("text")
     half = F.floor(n_chars / 2).cast("int")
     edited = F.concat(F.left("text", n_chars - half), F.left("next_text", half))
-    own = pairs.select("doc_id", n_chars.cast("long").alias("n_chars"), edited.alias("text"), F.col("hashes").alias("own"), "next_hashes")
-    return fingerprint_documents(own).select(
+    compared = pairs.select("doc_id", n_chars.cast("long").alias("n_chars"), "text", "next_text", edited.alias("edited"))
+    return compared.select("*", _compared("text", "next_text", "edited").alias("hashes")).select(
         "doc_id",
         "n_chars",
-        F.sha2("text", 256).alias("edited_sha256"),
-        as_text(F.col("own")).alias("fingerprint"),
-        as_text(F.col("hashes")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("hashes")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next_hashes")).alias("near_next"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        as_text(F.col("hashes.own")).alias("fingerprint"),
+        as_text(F.col("hashes.edited")).alias("edited_fingerprint"),
+        likeness(F.col("hashes.own"), F.col("hashes.edited")).alias("near_edited"),
+        likeness(F.col("hashes.own"), F.col("hashes.next")).alias("near_next"),
     )
