@@ -10,6 +10,7 @@ on each executor first.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -56,6 +57,26 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
             return labels.withColumnRenamed("label", "component")
 
 
+def accumulated(start: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: float) -> DataFrame:
+    """(node, value): ``start`` and all that follows from it when ``step`` passes values on again and again.
+
+    ``step`` maps a table of nodes and values to what they pass on, in all less
+    than it was.  The search ends when no node receives more than ``tolerance``,
+    or when the last nodes pass nothing on.
+    """
+    passed = _checkpoint(start.select("node", "value"))
+    pieces = [passed]
+    while True:
+        passed = _checkpoint(step(passed).where("value > 0"))
+        most = passed.agg(F.max("value")).first()[0] or 0.0
+        pieces.append(passed)
+        total = reduce(DataFrame.unionByName, pieces).groupBy("node").agg(F.sum("value").alias("value"))
+        if most <= tolerance:
+            return total
+        if len(pieces) > _PIECES:
+            pieces = [_checkpoint(total)]
+
+
 def shortest_generation(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """(node, generation, root_id) by breadth-first search from all roots at once.
 

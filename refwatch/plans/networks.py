@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refwatch.operators.graph import connected_components, shortest_generation
+from refwatch.operators.graph import accumulated, connected_components, shortest_generation
 from refwatch.plans.audit import transaction_links
 from refwatch.plans.context import ReferralData
+from refwatch.plans.profiling import materialize
+
+# Share of a member's influence that goes to those who referred them.
+PASSED_ON = 0.85
+_TOLERANCE = 1e-5
 
 
 def member_edges(data: ReferralData) -> DataFrame:
@@ -87,3 +92,42 @@ def shared_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return comps.join(clusters, "cluster_id").select(
         "referral_id", "cluster_id", "cluster_size", F.col("cluster_referrers").cast("bigint")
     )
+
+
+def member_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each member drives the network: everyone passes on influence to those who referred them.
+
+    All members start alike and pass on ``PASSED_ON`` of what they have, shared
+    by number of referrals; members whom nobody referred pass it to all alike.
+    That last part is the same for everyone, so it only scales the result and
+    is left out until all values are divided by their sum.
+
+    Influence goes through one node per phone number, never along every pair
+    of a number's owners and those who referred it.  What members would
+    pass to themselves that way is taken off again.
+    """
+    data = ReferralData(spark, data_dir)
+    members = data.clean["user_logs"].where("user_id is not null")
+    nodes = members.select(F.col("user_id").alias("node")).distinct()
+    owners = members.where("phone_number is not null").select(F.col("user_id").alias("node"), F.col("phone_number").alias("phone")).distinct()
+    referrals = data.clean["user_referrals"].select(F.col("referrer_id").alias("node"), F.col("referee_phone").alias("phone")).dropna()
+    referrals = referrals.groupBy("node", "phone").agg(F.count("*").alias("n")).join(nodes, "node", "left_semi")
+    referrals = materialize(spark, referrals.join(owners.select("phone").distinct(), "phone", "left_semi"), "referred_phones")
+
+    own = referrals.select("node", "phone", F.col("n").alias("_own"))
+    received = owners.join(referrals.groupBy("phone").agg(F.sum("n").alias("_all")), "phone").join(own, ["node", "phone"], "left")
+    own_calls = F.coalesce("_own", F.lit(0))
+    weights = received.groupBy("node").agg(F.sum(F.col("_all") - own_calls).alias("_received"), F.sum(own_calls).alias("_to_self"))
+    weights = materialize(spark, weights.where("_received > 0"), "received_referrals")
+    phones = materialize(spark, owners.join(weights, "node").select("node", "phone", "_received"), "referred_owners")
+    to_self = weights.where("_to_self > 0").select("node", (-F.col("_to_self") / F.col("_received")).alias("_share"))
+
+    def pass_on(passed: DataFrame) -> DataFrame:
+        per_phone = passed.join(phones, "node").groupBy("phone").agg(F.sum(F.col("value") / F.col("_received")).alias("value"))
+        given = referrals.join(per_phone, "phone").select("node", (F.col("n") * F.col("value")).alias("value"))
+        returned = passed.join(to_self, "node").select("node", (F.col("value") * F.col("_share")).alias("value"))
+        return given.unionByName(returned).groupBy("node").agg((PASSED_ON * F.sum("value")).alias("value"))
+
+    scores = materialize(spark, accumulated(nodes.withColumn("value", F.lit(1.0)), pass_on, _TOLERANCE), "influence")
+    total = scores.agg(F.sum("value")).first()[0] or 1.0
+    return scores.select(F.col("node").alias("user_id"), (F.col("value") / total).alias("influence"))
