@@ -124,13 +124,14 @@ def revealing_terms(docs: DataFrame, holders: DataFrame) -> DataFrame:
     pairs = values.select("doc_id", "value", F.explode("near").alias("term")).distinct()
     pairs = pairs.groupBy("value", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= MIN_DOCUMENTS)
     pairs = stored(pairs.join(with_value, "value"), "pairs")
-    # Every document counts.  Spark sends the candidates to all executors if it finds them small, and shuffles otherwise.
-    every_term = docs.select(F.explode(_terms(F.col("text"))).alias("term"))
-    with_term = every_term.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term")
+    # Every document counts.  Terms are counted before they are joined, and by their hashes, which are shorter.
+    with_term = docs.select(F.explode(F.transform(_terms(F.col("text")), lambda term: F.xxhash64(term))).alias("_term"))
+    with_term = with_term.groupBy("_term").agg(F.count("*").alias("n_term"))
+    pairs = pairs.withColumn("_term", F.xxhash64("term"))
     information = F.log(total / F.col("n_value"))
     mutual = F.log(F.col("n_both") * total / (F.col("n_value") * F.col("n_term")))
     reveals = (information > 0) & (mutual >= MIN_DISCLOSURE * information)
-    return pairs.join(with_term.agg(F.count("*").alias("n_term")), "term").where(reveals).select("value", "term")
+    return pairs.join(with_term, "_term").where(reveals).select("value", "term")
 
 
 def protected_spans(docs: DataFrame) -> DataFrame:
