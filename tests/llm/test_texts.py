@@ -87,6 +87,14 @@ def test_near_copies_share_a_class(spark):
     assert {r["doc_id"] for r in keep_one_per_class(docs).collect()} == set(classes.values())
 
 
+def test_copies_without_an_id(spark):
+    docs = documents(spark, [" ".join(words(40, i)) for i in (1, 2, 2, 2, 3)])
+    docs = docs.withColumn("doc_id", F.when(~F.col("doc_id").isin(1, 4), F.col("doc_id")))
+    rows = sorted(((r["class_id"], r["class_size"]) for r in near_duplicate_classes(docs).collect()), key=str)
+    assert rows == [(0, 1), (2, 3), (2, 3), (2, 3), (None, 1)]
+    assert {r["doc_id"] for r in keep_one_per_class(docs).collect()} == {0, 2, None}
+
+
 def test_bands_with_many_classes_are_compared_to_the_end(spark):
     texts = []
     for i in range(25):
