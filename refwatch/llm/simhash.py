@@ -152,6 +152,17 @@ def fingerprint_links(fingerprints: DataFrame, distance: int = DISTANCE, masks:
     return among.unionByName(across).distinct().unionByName(_crowd_links(marked.where(F.size("crowded") > 0), distance))
 
 
+def _thinned(links: DataFrame) -> DataFrame:
+    """Fewer links between the same fingerprints: all that one is linked with are linked to the least of them instead.
+
+    Among many near copies of one text that is nearly always the same one.
+    """
+    pairs = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    pairs = pairs.withColumn("least", F.min("low").over(Window.partitionBy("high")))
+    ends = pairs.select(F.explode(F.array("high", "low")).alias("a"), F.col("least").alias("b"))
+    return ends.where("a <> b").distinct()
+
+
 def near_copy_components(docs: DataFrame, distance: int = DISTANCE) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs``; ``component_id`` is the least id of the component.
 
@@ -161,7 +172,7 @@ def near_copy_components(docs: DataFrame, distance: int = DISTANCE) -> DataFrame
     """
     signed = stored(docs.select("doc_id", _simhashes("text").alias("fingerprint")), "simhashes")
     distinct = stored(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "distinct-simhashes")
-    links = stored(fingerprint_links(distinct.select("fingerprint"), distance), "simhash-links")
+    links = stored(_thinned(fingerprint_links(distinct.select("fingerprint"), distance)), "simhash-links")
     reached = connected_components(links, "a", "b").withColumnRenamed("node", "fingerprint").join(distinct, "fingerprint")
     ids = reached.groupBy("component").agg(F.min("least").alias("component_id"))
     labels = distinct.join(reached.join(ids, "component").select("fingerprint", "component_id"), "fingerprint", "left")
