@@ -100,3 +100,51 @@ def shortest_generation(edges: DataFrame, roots: DataFrame) -> DataFrame:
             return reached
         pieces = [*pieces, fresh] if len(pieces) < _PIECES else [_checkpoint(reached.unionByName(fresh))]
         frontier = fresh
+
+
+def _on_paths(edges: DataFrame) -> DataFrame:
+    """The edges that something leads to and that lead on, as all edges of a circle do."""
+    return edges.join(edges.select(F.col("dst").alias("src")).distinct(), "src", "left_semi").join(
+        edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi"
+    ).select("src", "dst")
+
+
+def _spread(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """(node, label): the least label among each node's own and those of all nodes that lead to it."""
+    while True:
+        offers = edges.join(labels.select(F.col("node").alias("src"), "label"), "src").select(F.col("dst").alias("node"), "label", F.lit(None).alias("old"))
+        step = labels.select("node", "label", F.col("label").alias("old")).unionByName(offers).groupBy("node")
+        step = _checkpoint(step.agg(F.min("label").alias("label"), F.max("old").alias("old")))
+        labels = step.select("node", "label")
+        if step.where("old is null or label < old").isEmpty():
+            return labels
+
+
+def directed_circles(edges: DataFrame) -> DataFrame:
+    """(node, component): the largest sets of two or more nodes that all reach each other along ``src`` -> ``dst``.
+
+    ``component`` is the least node.  Edges that cannot be part of a circle go
+    first.  Then every node takes the least node that leads to it, and those of
+    one label that also lead back to it are its circle.  The edges of finished
+    circles are dropped, until none are left.  The number of rounds grows with
+    the length of the longest path, not with the number of edges.
+    """
+    edges, found = _checkpoint(edges.select("src", "dst").where("src <> dst").distinct()), []
+    while True:
+        rest = _checkpoint(_on_paths(edges))
+        if rest.count() < edges.count():
+            edges = rest
+            continue
+        if edges.isEmpty():
+            break
+        nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+        labels = _spread(edges, nodes.withColumn("label", F.col("node")))
+        of = {end: labels.select(F.col("node").alias(end), F.col("label").alias(f"_{end}")) for end in ("src", "dst")}
+        within = _checkpoint(edges.join(of["src"], "src").join(of["dst"], "dst").where("_src = _dst").select("src", "dst"))
+        back = within.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+        found.append(_spread(back, labels.where("node = label")))
+        done = found[-1].select(F.col("node").alias("src"))
+        edges = _checkpoint(within.join(done, "src", "left_anti").join(done.toDF("dst"), "dst", "left_anti").select("src", "dst"))
+    circles = reduce(DataFrame.unionByName, found, edges.limit(0).toDF("node", "label"))
+    large = circles.groupBy("label").count().where("count > 1").select("label")
+    return circles.join(large, "label").select("node", F.col("label").alias("component"))

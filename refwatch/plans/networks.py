@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refwatch.operators.graph import accumulated, connected_components, shortest_generation
+from refwatch.operators.graph import accumulated, connected_components, directed_circles, shortest_generation
 from refwatch.plans.audit import transaction_links
 from refwatch.plans.context import ReferralData
 from refwatch.plans.profiling import materialize
@@ -131,3 +131,20 @@ def member_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = materialize(spark, accumulated(nodes.withColumn("value", F.lit(1.0)), pass_on, _TOLERANCE), "influence")
     total = scores.agg(F.sum("value")).first()[0] or 1.0
     return scores.select(F.col("node").alias("user_id"), (F.col("value") / total).alias("influence"))
+
+
+def circles(edges: DataFrame) -> DataFrame:
+    """Members on circles of referrals, ``edges`` being (src, dst), with each circle's size and number of edges inside it."""
+    found = materialize(edges.sparkSession, directed_circles(edges), "circles")
+    sizes = found.groupBy("component").agg(F.count("*").alias("circle_size"))
+    ends = {end: found.select(F.col("node").alias(end), F.col("component").alias(f"_{end}")) for end in ("src", "dst")}
+    inner = edges.select("src", "dst").where("src <> dst").distinct().join(ends["src"], "src").join(ends["dst"], "dst").where("_src = _dst")
+    inner = inner.groupBy(F.col("_src").alias("component")).agg(F.count("*").alias("inner_edges"))
+    return found.join(sizes, "component").join(inner, "component").select(
+        F.col("node").alias("user_id"), F.col("component").alias("circle_id"), "circle_size", "inner_edges"
+    )
+
+
+def referral_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members who referred each other in a circle, directly or through others."""
+    return circles(member_edges(ReferralData(spark, data_dir)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import statistics
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -14,7 +14,7 @@ from refwatch.functions.tokens import NULL_TOKENS
 from refwatch.plans import audit
 from refwatch.plans.anomalies import HOTSPOT_ATTRIBUTES, invalid_referral_hotspots, unusual_club_days
 from refwatch.plans.context import ReferralData
-from refwatch.plans.discovery import EXPORTED_TABLES, table_column_links
+from refwatch.plans.discovery import EXPORTED_TABLES, table_column_links, table_smallest_keys
 from refwatch.plans.networks import member_influence
 from tests.conftest import data_dir
 
@@ -96,3 +96,19 @@ def test_influence_solves_the_equations(spark, folder):
     assert found.keys() == place.keys() and math.isclose(sum(found.values()), 1)
     for member, i in place.items():
         assert math.isclose(found[member], solution[i], rel_tol=5e-5)
+
+
+def test_smallest_keys_equal_all_combinations(spark):
+    expected, tables = [], [t for t in EXPORTED_TABLES if t not in ("lineitem", "user_referrals")]
+    for table in tables:
+        df = spark.read.parquet(f"{data_dir('odd')}/{table}.parquet")
+        rows = {tuple(None if v in NULL_TOKENS or v != v else v for v in r) for r in df.collect()}
+        found = []
+        for size in range(1, len(df.columns) + 1):
+            for chosen in combinations(range(len(df.columns)), size):
+                if rows and not any(set(key) <= set(chosen) for key in found) and len({tuple(r[i] for i in chosen) for r in rows}) == len(rows):
+                    found.append(chosen)
+        for key in found:
+            has_nulls = any(r[i] is None for r in rows for i in key)
+            expected.append((table, ",".join(df.columns[i] for i in key), len(key), has_nulls))
+    assert sorted(map(tuple, table_smallest_keys(spark, data_dir("odd"), tables).collect())) == sorted(expected)
