@@ -105,7 +105,7 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     above = F.when(F.array_contains(bounds, F.col("_id")), (F.col("_range") + 1) % len(ends))
     rows = docs.withColumn("_range", own)
     rows = rows.withColumn("_ranges", F.array_compact(F.array(F.struct(F.col("_range").alias("at"), F.lit(False).alias("guest")),
-                                                              F.when(above.isNotNull(), F.struct(above.alias("at"), F.lit(True).alias("guest"))))))
+                                                              F.when(above.isNotNull(), F.struct(above.alias("at"), F.lit(True).alias("guest"))))))
     rows = rows.select("*", F.explode("_ranges").alias("_place"))
     order = Window.partitionBy("_place.at").orderBy("_place.guest", F.desc("_id"))
     following = [F.lead(c).over(order).alias(f"next_{c}") for c in columns]
