@@ -3,14 +3,25 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
+from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from refwatch.llm.disclosure import protected_spans, redact
 from refwatch.llm.lines import LineRuns, drop_common_lines, line_hashes
-from refwatch.llm.near_duplicates import ShingleWeights, common_shingles, keep_one_per_class, linked_classes, near_duplicate_classes
+from refwatch.llm.near_duplicates import (
+    ShingleWeights,
+    common_shingles,
+    keep_one_per_class,
+    linked_classes,
+    near_duplicate_classes,
+    shingles,
+    weighted_jaccard,
+)
 from refwatch.llm.quality import keep_good, score_quality
 from refwatch.llm.winnowing import fingerprint_documents, winnow, with_next
 from tests.llm.rows import ODD_TEXTS, documents, words
@@ -106,6 +117,25 @@ def test_bands_with_many_classes_are_compared_to_the_end(spark):
     assert {r["doc_id"]: r["class"] for r in found.collect()} == {i: i - i % 2 for i in range(50)}
 
 
+def test_all_similar_pairs_of_a_large_band_are_linked(spark):
+    # Copies with up to a third of their words changed: some are like each other, but not like the original.
+    original, texts = words(120, 1), []
+    for i in range(90):
+        changed = random.Random(i % 45).sample(range(120), i % 45 // 4)
+        texts.append(" ".join(f"{w}{i % 45}" if j in changed or j == i else w for j, w in enumerate(original)))
+    weights = ShingleWeights({})
+    sets = [(hashes, np.exp(weights.levels(hashes, counts) / 8)) for hashes, counts in map(shingles, texts)]
+    alike = [(a, b) for a, b in combinations(range(len(texts)), 2) if weighted_jaccard(sets[a], sets[b]) >= 0.8]
+    least = list(range(len(texts)))
+    for _ in texts:
+        for a, b in alike:
+            least[a] = least[b] = min(least[a], least[b])
+    members = spark.createDataFrame([(i, 0) for i in range(len(texts))], "doc_id long, band long")
+    found = {r["doc_id"]: r["class"] for r in linked_classes(members, documents(spark, texts).select("doc_id", "text"), weights).collect()}
+    assert [found.get(i, i) for i in range(len(texts))] == least
+    assert len(set(least)) > 5
+
+
 def test_shares_of_shingles_in_small_partitions(spark):
     texts = ["one passage of five words" if i % 3 == 0 else " ".join(words(9, i)) for i in range(60)]
     assert list(common_shingles(documents(spark, texts).repartition(20)).values()) == [1 / 3]
