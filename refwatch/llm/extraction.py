@@ -1,10 +1,11 @@
 """Main text of web pages by two passes of block rules.
 
 A page is cut into blocks at block-level tags.  The first pass labels each
-block by what surrounds it (an article, or menus, notices and the like), by
-the share of its text that is links, and by length and density of stop words.
-Blocks too short to tell stay open.  In the second pass they inherit the label
-of the nearest decided blocks.
+block by the share of its text that is links, and by length and density of stop
+words.  Blocks too short to tell stay open.  In the second pass they inherit the
+label of the nearest decided blocks.  Tag and class names are one more sign:
+menus, notices and the like are left out, and where an article holds most of
+the running text, only its blocks count.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = frozenset(("article", "main"))
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _AROUND = frozenset("nav header footer aside form menu dialog button head fieldset".split())
 # Words in class, id and role attributes that mark parts around the main text.
 _AROUND_NAMES = re.compile(
@@ -49,6 +51,8 @@ _AROUND_NAMES = re.compile(
     r"|copyright|disclaimer|complementary|contentinfo|search)(?![a-z])",
     re.IGNORECASE,
 )
+# Names that are also given to wrappers of a whole page; an article inside one is main text all the same.
+_LAYOUT_NAMES = re.compile(r"(?<![a-z])(?:banner|sidebar|side-bar|widget|menu|nav|navbar|masthead|footer|header|social|search)(?![a-z])", re.IGNORECASE)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 _HIDDEN = re.compile(r"\shidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
 
@@ -58,23 +62,24 @@ class Block:
     """Text between block-level tags: its pieces, how many characters are links, and what it lies in."""
 
     in_article: bool
-    around: bool
+    around: int
+    heading: bool = False
     text: list[str] = field(default_factory=list)
     linked: int = 0
 
 
 def cut_blocks(page: str) -> Iterator[Block]:
     """The blocks of a page that hold text, in page order."""
-    open_tags: list[tuple[str, bool, bool]] = []  # name, in an article, in a part around the text
+    open_tags: list[tuple[str, bool, int]] = []  # name, in an article, in a part around the text (1 if it may be a wrapper)
     counts: dict[str, int] = {}
-    links, at = 0, 0
-    block = Block(False, False)
+    at = 0
+    block = Block(False, 0)
 
     def add(piece: str) -> None:
         if piece:
             block.text.append(piece)
-            if links:
-                block.linked += len(piece)
+            if counts.get("a"):
+                block.linked += len(piece.strip())
 
     for markup in _MARKUP.finditer(page):
         add(page[at : markup.start()])
@@ -83,14 +88,11 @@ def cut_blocks(page: str) -> Iterator[Block]:
         if not name:
             continue
         closing = bool(markup[2])
-        if name == "a":
-            links = 0 if closing else 1
         if name in ("br", "img"):
             block.text.append(" ")
-        if name not in _INLINE:
-            if block.text:
-                yield block
-            links = 0
+        if name not in _INLINE and block.text:
+            yield block
+        link = name == "a" and "href" in markup[4].lower()
         if closing:
             if counts.get(name):
                 while True:
@@ -98,40 +100,47 @@ def cut_blocks(page: str) -> Iterator[Block]:
                     counts[closed] -= 1
                     if closed == name:
                         break
-        elif name not in _VOID and not markup[4].endswith("/"):
-            _, in_article, around = open_tags[-1] if open_tags else ("", False, False)
+        elif link or name not in _VOID and name != "a" and not markup[4].endswith("/"):
+            _, in_article, around = open_tags[-1] if open_tags else ("", False, 0)
             attributes = markup[4]
             if name in _ARTICLE:
+                around = 0 if around == 1 and not in_article else around
                 in_article = True
             elif name in _AROUND and not (name == "header" and in_article):
-                around = True
+                around = 2
             if attributes and name not in ("body", "html", *_ARTICLE):
-                named = any(_AROUND_NAMES.search(value) for value in _NAMES.findall(attributes))
-                around = around or named or bool(_HIDDEN.search(attributes))
+                around = max(around, named_around(attributes))
             open_tags.append((name, in_article, around))
             counts[name] = counts.get(name, 0) + 1
         if name not in _INLINE or around_changed(block, open_tags):
             if name in _INLINE and block.text:
                 yield block
-            _, in_article, around = open_tags[-1] if open_tags else ("", False, False)
-            block = Block(in_article, around)
+            _, in_article, around = open_tags[-1] if open_tags else ("", False, 0)
+            block = Block(in_article, around, name in _HEADINGS and not closing)
     add(page[at:])
     if block.text:
         yield block
 
 
-def around_changed(block: Block, open_tags: list[tuple[str, bool, bool]]) -> bool:
+def named_around(attributes: str) -> int:
+    """2 if an element's names or style put it around the main text, 1 if its names may also be those of a wrapper, else 0."""
+    marks = [mark[0] for value in _NAMES.findall(attributes) for mark in _AROUND_NAMES.finditer(value)]
+    if _HIDDEN.search(attributes) or not all(map(_LAYOUT_NAMES.fullmatch, marks)):
+        return 2
+    return 1 if marks else 0
+
+
+def around_changed(block: Block, open_tags: list[tuple[str, bool, int]]) -> bool:
     """Whether an inline element entered or left a part around the text, such as an advert in a span."""
     return bool(open_tags) and open_tags[-1][2] != block.around
 
 
-def label_block(text: str, block: Block, page_has_article: bool) -> bool | None:
-    """First pass: main text, something around it, or None where the block is too short to tell."""
-    if block.around or (page_has_article and not block.in_article):
-        return False
-    if block.in_article:
-        return True
-    if block.linked > MAX_LINK_SHARE * len(text):
+def label_block(text: str, block: Block) -> bool | None:
+    """First pass: main text, something else, or None where the block is too short to tell.
+
+    A linked heading is not a list of links.
+    """
+    if block.linked > MAX_LINK_SHARE * len(text) and not block.heading:
         return False
     words = text.lower().split()
     if len(words) < MIN_GOOD_WORDS:
@@ -163,14 +172,14 @@ def settle(labels: list[bool | None]) -> list[bool]:
 
 def extract_text(page: str) -> str:
     """The main text of one page: blocks in page order, joined by one space, each with single spaces."""
-    texts, blocks = [], []
+    found = []
     for block in cut_blocks(page):
-        if text := " ".join(html.unescape("".join(block.text)).split()):
-            texts.append(text)
-            blocks.append(block)
-    has_article = any(block.in_article and not block.around for block in blocks)
-    labels = [label_block(text, block, has_article) for text, block in zip(texts, blocks, strict=True)]
-    return " ".join(text for text, good in zip(texts, settle(labels), strict=True) if good)
+        if not block.around and (text := " ".join(html.unescape("".join(block.text)).split())):
+            found.append((text, block.in_article, label_block(text, block)))
+    running = {part: sum(len(text) for text, in_article, label in found if label and in_article == part) for part in (True, False)}
+    if running[True] >= running[False] and any(in_article for _, in_article, _ in found):
+        found = [block for block in found if block[1]]
+    return " ".join(text for (text, _, _), good in zip(found, settle([label for _, _, label in found]), strict=True) if good)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

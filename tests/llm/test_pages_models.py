@@ -29,6 +29,17 @@ def test_short_blocks_follow_their_neighbours():
     assert extract_text("") == extract_text("<p><!-- open") == ""
 
 
+def test_articles_in_wrappers_teasers_and_link_lists():
+    in_wrapper = f"<div class='content-sidebar-wrap'><article><h1><a href=a>Title</a></h1><p>{LONG}</article><div class=sidebar>{LONG}</div></div>"
+    assert extract_text(in_wrapper) == f"Title {LONG}"
+    comments = f"<article><p>{LONG}</article><div class=comments><article><p>I read it all and I am of the same mind as you are in this.</article></div>"
+    assert extract_text(comments) == LONG
+    teaser = f"<article><p>Teaser</p></article><div><p>{LONG}</p><p>{LONG} It goes on.</p></div>"
+    assert extract_text(teaser).endswith(f"{LONG} {LONG} It goes on.")
+    links = f"<article><p>{LONG}</p><ul><li><a href=a>One page</a><li><a href=b><b>Two pages</b></a></ul><a href=c><div>Third page</div></a><p>{LONG}</article>"
+    assert extract_text(links) == f"{LONG} {LONG}"
+
+
 def test_pages_with_nulls(spark):
     pages = spark.createDataFrame([(1, None), (2, "<p>text")], "page_id long, html string")
     assert [(r["text"], r["n_chars"]) for r in extract_pages(pages).orderBy("page_id").collect()] == [("", 0), ("text", 4)]
