@@ -2,9 +2,10 @@
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
 Co-occurrence over the whole corpus then estimates how strongly other terms
-reveal them: the pointwise mutual information of a term and a protected value,
-divided by the value's own information.  It is 1 for a term that only occurs
-together with the value.  Terms above a threshold are protected as well.
+reveal them.  A document's protected entities are its exact values, the domains
+of its e-mail addresses and the kinds of its values.  A term reveals an entity if
+seeing the term leaves little of the entity's information open: the information
+less the pointwise mutual information of both.  Such terms are protected as well.
 """
 
 from __future__ import annotations
@@ -25,11 +26,12 @@ KINDS = ("email", "ip", "card", "phone", "term")
 
 # Terms are words of four letters or more.
 TERM = r"\p{L}{4,}+"
-# Terms are looked for within this many characters of a protected value.
-NEAR = 60
-# A term is protected if it occurs with one value in so many different documents, and reveals so much of it.
-MIN_DOCUMENTS = 5
-MIN_DISCLOSURE = 0.95
+# A term is protected if it leaves at most so many bits of an entity's information open.
+MAX_OPEN_BITS = 0.5
+# Estimates start from so many imagined documents with the term, in which the entity is as frequent as anywhere.
+PRIOR_DOCUMENTS = 1.5
+# Entities in more than one of 2 ** 3 documents are no secret that a term could give away.
+MIN_ENTITY_BITS = 3
 _SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"  # in the order that sorts them
 
 
@@ -62,13 +64,17 @@ def _is_ip(value: Column) -> Column:
 def _matches(text: Column, pattern: Column, kind: int, valid: Callable[[Column], Column] | None = None) -> Column:
     """Spans of a pattern's matches in code points, from the lengths of the texts between them."""
     found = F.regexp_extract_all(text, F.concat(F.lit("("), pattern, F.lit(")")), F.lit(1))
+
+    def accepted(value: Column) -> Column:
+        return value.isNotNull() & valid(value) if valid else value.isNotNull()
+
     # Pieces and matches alternate, so a running total of their lengths gives every start.
     walk = F.aggregate(
         F.arrays_zip(F.split(text, pattern).alias("piece"), found.alias("value")),
         F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")),
         lambda acc, x: F.struct(
             (acc["at"] + F.length(x["piece"]) + F.coalesce(F.length(x["value"]), F.lit(0))).alias("at"),
-            F.when(x["value"].isNull(), acc["spans"])
+            F.when(~accepted(x["value"]), acc["spans"])
             .otherwise(
                 F.array_append(
                     acc["spans"],
@@ -84,8 +90,7 @@ def _matches(text: Column, pattern: Column, kind: int, valid: Callable[[Column],
         ),
         lambda acc: acc["spans"],
     )
-    spans = F.when(F.regexp_like(text, pattern), walk).otherwise(F.array().cast(_SPANS))
-    return F.filter(spans, lambda span: valid(span["value"])) if valid else spans
+    return F.when(F.regexp_like(text, pattern), walk).otherwise(F.array().cast(_SPANS))
 
 
 def find_personal_data(text: Column) -> Column:
@@ -104,41 +109,51 @@ def find_personal_data(text: Column) -> Column:
 
 
 def _terms(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"({TERM})"), F.lit(1)))
+    """The different terms of a text in lower case; those within e-mail addresses do not count."""
+    around = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, EMAIL, " ")).otherwise(text)
+    return F.array_distinct(F.regexp_extract_all(F.lower(around), F.lit(f"({TERM})"), F.lit(1)))
+
+
+def _hashed_terms(text: Column) -> Column:
+    return F.transform(_terms(text), lambda term: F.xxhash64(term))
+
+
+def _entities(spans: Column) -> Column:
+    """The exact values, the domains of e-mail addresses and the kinds among the spans of one document."""
+    kinds = F.array(*map(F.lit, KINDS))
+    named = F.transform(spans, lambda s: F.array(s["value"], F.regexp_extract(s["value"], "@.*", 0), F.get(kinds, s["kind"])))
+    return F.array_remove(F.array_distinct(F.flatten(named)), "")
 
 
 def revealing_terms(docs: DataFrame, holders: DataFrame) -> DataFrame:
-    """``value, term``: terms of ``docs`` (doc_id, text) that give a protected value away.
+    """``doc_id, terms``: hashes of the terms that give away personal data of the document they are in.
 
-    ``holders`` are the documents with personal data, with their spans as ``found``.
+    ``docs`` (doc_id, text) are all documents, ``holders`` those with personal
+    data, with their spans as ``found``.  Every document and its whole text
+    count.
     """
-    total = F.lit(float(docs.count()))
-    held = holders.select("doc_id", "text", F.explode("found").alias("span"))
-    start = F.col("span.start")
-    before = F.substring("text", F.greatest(start - NEAR, F.lit(0)) + 1, F.least(start, F.lit(NEAR)))
-    after = F.substring("text", F.col("span.end") + 1, F.lit(NEAR))
-    # The outermost words may be cut, so they are left out.
-    near = F.concat(_terms(F.regexp_replace(before, r"^\S*", "")), _terms(F.regexp_replace(after, r"\S*$", "")))
-    values = held.select("doc_id", F.col("span.value").alias("value"), near.alias("near"))
-    with_value = values.groupBy("value").agg(F.count_distinct("doc_id").alias("n_value"))
-    pairs = values.select("doc_id", "value", F.explode("near").alias("term")).distinct()
-    pairs = pairs.groupBy("value", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= MIN_DOCUMENTS)
-    pairs = stored(pairs.join(with_value, "value"), "pairs")
-    # Every document counts.  Terms are counted before they are joined, and by their hashes, which are shorter.
-    with_term = docs.select(F.explode(F.transform(_terms(F.col("text")), lambda term: F.xxhash64(term))).alias("_term"))
-    with_term = with_term.groupBy("_term").agg(F.count("*").alias("n_term"))
-    pairs = pairs.withColumn("_term", F.xxhash64("term"))
-    information = F.log(total / F.col("n_value"))
-    mutual = F.log(F.col("n_both") * total / (F.col("n_value") * F.col("n_term")))
-    reveals = (information > 0) & (mutual >= MIN_DISCLOSURE * information)
-    return pairs.join(with_term, "_term").where(reveals).select("value", "term")
+    total = docs.count()
+    # Fewer documents could not outweigh the imagined ones, so leaving rarer entities out changes nothing.
+    share = 2.0**-MAX_OPEN_BITS
+    enough = PRIOR_DOCUMENTS * (share - 2.0**-MIN_ENTITY_BITS) / (1 - share)
+    held = holders.select("doc_id", F.explode(_entities(F.col("found"))).alias("entity"), _hashed_terms(F.col("text")).alias("terms"))
+    frequent = held.groupBy("entity").agg(F.count("*").alias("n_entity"))
+    frequent = frequent.where((F.col("n_entity") >= enough) & (F.col("n_entity") <= total / 2**MIN_ENTITY_BITS))
+    held = held.join(frequent, "entity").select("doc_id", F.xxhash64("entity").alias("entity"), "n_entity", F.explode("terms").alias("term"))
+    held = stored(held, "held-terms")
+    both = held.groupBy("entity", "term").agg(F.count("*").alias("n_both"), F.first("n_entity").alias("n_entity")).where(F.col("n_both") >= enough)
+    # Terms are counted before they are joined, and by their hashes, which are shorter.
+    with_term = docs.select(F.explode(_hashed_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    given_term = (F.col("n_both") + PRIOR_DOCUMENTS * F.col("n_entity") / total) / (F.col("n_term") + PRIOR_DOCUMENTS)
+    revealing = stored(both.join(with_term, "term").where(-F.log2(given_term) <= MAX_OPEN_BITS).select("entity", "term"), "terms")
+    return held.join(revealing, ["entity", "term"], "left_semi").groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
 
 
 def protected_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, spans`` for every row: all that is to be removed, as (start, kind, end, value), by start, then kind.
 
     The first four of ``KINDS`` come from the patterns.  ``term`` marks every
-    occurrence of a revealing term in the documents that hold the value it
+    occurrence of a revealing term in the documents that hold the entity it
     reveals.  Spans may overlap.  Null and empty texts have none.  Rows of one
     ``doc_id`` must hold one text.
     """
@@ -147,12 +162,10 @@ def protected_spans(docs: DataFrame) -> DataFrame:
     # Only documents with personal data keep their text here.
     found = stored(found.withColumn("text", F.when(F.size("found") > 0, F.col("text"))), "personal")
     holders = found.where("text is not null").dropDuplicates(["doc_id"])
-    revealing = stored(revealing_terms(docs, holders), "terms")
-    values = holders.select("doc_id", F.explode("found.value").alias("value"))
-    terms = values.join(revealing, "value").select("doc_id", "term").distinct()
-    whole_word = F.concat(F.lit(r"(?iu)(?<!\p{L})"), "term", F.lit(r"(?!\p{L})"))
-    places = holders.join(terms, "doc_id").select("doc_id", _matches(F.col("text"), whole_word, len(KINDS) - 1).alias("at"))
-    places = places.groupBy(F.col("doc_id").alias("_doc")).agg(F.flatten(F.collect_list("at")).alias("terms"))
+    words = F.filter(_terms(F.col("text")), lambda term: F.array_contains("terms", F.xxhash64(term)))
+    whole_word = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(words, "|"), F.lit(r")(?!\p{L})"))
+    marked = holders.join(revealing_terms(docs, holders), "doc_id").select("doc_id", "text", whole_word.alias("pattern"))
+    places = marked.select(F.col("doc_id").alias("_doc"), _matches(F.col("text"), F.col("pattern"), len(KINDS) - 1).alias("terms"))
     joined = found.select("doc_id", "found").join(places, F.col("doc_id") == F.col("_doc"), "left")
     spans = F.sort_array(F.concat("found", F.coalesce("terms", F.array().cast(_SPANS))))
     return joined.select("doc_id", spans.alias("spans"))
@@ -162,6 +175,7 @@ def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with each protected span replaced by its kind in brackets; texts without any stay as they are.
 
     Where spans overlap, the first one is replaced and the rest of the others removed.
+    In rows without a ``doc_id`` only what the patterns find is replaced.
     """
     names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
 
@@ -181,6 +195,8 @@ def redact(docs: DataFrame) -> DataFrame:
     )
     spans = protected_spans(docs).where(F.size("spans") > 0).groupBy(F.col("doc_id").alias("_doc")).agg(F.first("spans").alias("_spans"))
     joined = docs.join(spans, F.col("doc_id") == F.col("_doc"), "left")
+    unnamed = F.when(F.col("doc_id").isNull() & F.col("text").isNotNull(), find_personal_data(F.col("text")))
+    joined = joined.withColumn("_spans", F.coalesce("_spans", unnamed))
     return joined.withColumn("text", F.when(F.col("_spans").isNotNull(), redacted).otherwise(F.col("text"))).select(*docs.columns)
 
 

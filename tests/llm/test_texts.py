@@ -74,12 +74,13 @@ def test_new_batch_against_earlier_runs(spark):
 
 def test_personal_data_and_revealing_terms(spark):
     # Invented people and numbers; 4111 1111 1111 1111 is a well-known test card number.
-    texts = [f"{' '.join(words(30, i))} ask zoltanka at z@mail.example about it {i}" for i in range(6)]
-    texts += [" ".join(words(40, 100 + i)) for i in range(40)]
+    # The name stands far from the address, which is a different one in each text.
+    texts = [f"Zoltanka {' '.join(words(30, i))} ask at z{i}@mail.example about it {i}" for i in range(5)] + ["ask about z@other.example"]
+    texts += [" ".join(words(40, 100 + i)) + " about" * (i % 2) for i in range(40)]
     texts += ["é card 4111 1111 1111 1111, ip 10.0.0.256 10.0.0.25, +49 (30) 123 4567", None]
     docs = documents(spark, texts)
     rows = {r["doc_id"]: [(s["kind"], s["value"]) for s in r["spans"]] for r in protected_spans(docs).collect()}
-    assert (0, "z@mail.example") in rows[0] and (4, "zoltanka") in rows[0]
+    assert rows[0] == [(4, "Zoltanka"), (0, "z0@mail.example")] and rows[5] == [(0, "z@other.example")]
     assert rows[46] == [(2, "4111 1111 1111 1111"), (1, "10.0.0.25"), (3, "+49 (30) 123 4567")]
     assert not any(rows[i] for i in range(6, 46)) and rows[47] == []
     clean = {r["doc_id"]: r["text"] for r in redact(docs).collect()}
@@ -87,6 +88,12 @@ def test_personal_data_and_revealing_terms(spark):
     assert clean[10] == texts[10] and clean[47] is None
 
 
+def test_personal_data_of_rows_without_an_id(spark):
+    # The addresses are made up.
+    docs = documents(spark, ["ask a@mail.example", "ask b@mail.example", None]).withColumn("doc_id", F.when(F.col("doc_id") == 0, 0))
+    assert {r["text"] for r in redact(docs).collect()} == {"ask [EMAIL]", None}
+
+
 def test_near_copies_share_a_class(spark):
     original = words(300, 1)
     edited = [*original[:100], "changed", *original[101:]]
