@@ -11,6 +11,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
+from refwatch.llm.corpus import with_ids, without_ids
 from refwatch.llm.disclosure import protected_spans, redact
 from refwatch.llm.lines import LineRuns, drop_common_lines, line_hashes
 from refwatch.llm.near_duplicates import (
@@ -94,6 +95,15 @@ def test_personal_data_of_rows_without_an_id(spark):
     assert {r["text"] for r in redact(docs).collect()} == {"ask [EMAIL]", None}
 
 
+def test_rows_are_parted_by_id(spark):
+    docs = spark.createDataFrame([(i % 900 if i else None, str(i)) for i in range(1000)], "doc_id long, text string")
+    ids = docs.where("doc_id % 7 = 0").select("doc_id").distinct()
+    assert sorted(r["text"] for r in with_ids(docs, ids).collect()) == sorted(str(i) for i in range(1, 1000) if i % 900 % 7 == 0)
+    assert sorted(r["text"] for r in without_ids(docs, ids).collect()) == sorted(str(i) for i in range(1000) if not i or i % 900 % 7)
+    assert with_ids(docs, ids.limit(0)).isEmpty()
+    assert without_ids(docs, ids.limit(0)).count() == 1000
+
+
 def test_near_copies_share_a_class(spark):
     original = words(300, 1)
     edited = [*original[:100], "changed", *original[101:]]
