@@ -47,9 +47,14 @@ def top_referrers_by_reward_days(spark: SparkSession, data_dir: str, top: int =
 
 
 def shared_transaction_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions claimed by two or more referrals."""
+    """Transactions claimed by two or more referrals.
+
+    Referrals are counted first, so only those of shared transactions are looked up and listed.
+    """
     data = ReferralData(spark, data_dir)
     links = transaction_links(data).where(F.col("transaction_key").isNotNull())
+    shared = links.groupBy("transaction_key").agg(F.count(F.lit(1)).alias("_claims")).where(F.col("_claims") >= 2)
+    links = links.join(shared, "transaction_key", "left_semi")
     statuses = data.clean["user_referral_statuses"].select(F.col("id").alias("_sid"), F.col("description").alias("_status"))
     refs = data.clean["user_referrals"].select(F.col("referral_id").alias("_rid"), "user_referral_status_id")
     refs = refs.join(statuses, refs["user_referral_status_id"] == statuses["_sid"], "left")
@@ -60,7 +65,7 @@ def shared_transaction_referrals(spark: SparkSession, data_dir: str) -> DataFram
         F.bool_or("matched").alias("matched"),
         F.array_sort(F.collect_list("referral_id")).alias("referral_ids"),
     )
-    return groups.where(F.col("referrals") >= 2).select(
+    return groups.select(
         "transaction_key", "referrals", F.col("successful_referrals").cast("bigint"), "matched", "referral_ids"
     )
 
