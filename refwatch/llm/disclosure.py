@@ -205,11 +205,16 @@ def _as_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _count(kind: int) -> Column:
+    """Number of spans of one kind.  The function takes the span alone: a second argument would be its place in the array."""
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data and of terms that reveal it, for every document."""
     found = protected_spans(read_corpus(spark, data_dir))
-    count = {f"n_{kind}": F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long") for i, kind in enumerate(KINDS[:4])}
+    counts = [_count(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS[:4])]
     base = F.filter("spans", lambda s: s["kind"] < len(KINDS) - 1)
     return found.select(
-        "doc_id", *[n.alias(name) for name, n in count.items()], F.sha2(_as_text(base), 256).alias("base_sha256"), _as_text(F.col("spans")).alias("spans")
+        "doc_id", *counts, F.sha2(_as_text(base), 256).alias("base_sha256"), _as_text(F.col("spans")).alias("spans")
     )

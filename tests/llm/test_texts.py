@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from refwatch.llm.corpus import with_ids, without_ids
-from refwatch.llm.disclosure import protected_spans, redact
+from refwatch.llm.disclosure import personal_data, protected_spans, redact
 from refwatch.llm.lines import LineRuns, drop_common_lines, line_hashes
 from refwatch.llm.near_duplicates import (
     ShingleWeights,
@@ -89,6 +89,16 @@ def test_personal_data_and_revealing_terms(spark):
     assert clean[10] == texts[10] and clean[47] is None
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # Made-up addresses; the card number is a well-known test number.
+    texts = ["10.0.0.1 then a@mail.example, b@mail.example", "4111 1111 1111 1111 or 10.0.0.2 or +49 30 1234567", "none", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r["doc_id"]: r for r in personal_data(spark, str(tmp_path)).collect()}
+    counts = [tuple(rows[i][f"n_{kind}"] for kind in ("email", "ip", "card", "phone")) for i in range(4)]
+    assert counts == [(2, 1, 0, 0), (0, 1, 1, 1), (0, 0, 0, 0), (0, 0, 0, 0)]
+    assert rows[0]["base_sha256"] == hashlib.sha256(b"ip:0:8,email:14:28,email:30:44").hexdigest()
+
+
 def test_personal_data_of_rows_without_an_id(spark):
     # The addresses are made up.
     docs = documents(spark, ["ask a@mail.example", "ask b@mail.example", None]).withColumn("doc_id", F.when(F.col("doc_id") == 0, 0))
