@@ -24,3 +24,17 @@ def test_generations_beyond_one_batch_of_pieces(spark):
     roots = spark.createDataFrame([(0,), (50,)], "node int")
     found = {r["node"]: (r["generation"], r["root_id"]) for r in graph.shortest_generation(edges, roots).collect()}
     assert found == {i: (i, 0) for i in range(40)} | {40: (1, 50), 50: (0, 50)}
+
+
+def test_estimated_sizes_stay_small_over_the_rounds(spark, monkeypatch):
+    sizes, keep = [], graph._checkpoint
+
+    def watched(df):
+        out = keep(df)
+        sizes.append(int(str(out._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())))
+        return out
+
+    monkeypatch.setattr(graph, "_checkpoint", watched)
+    edges = spark.createDataFrame([(f"n{i}", f"n{(i + 1) % 6}") for i in range(6)] + [("n0", "end")], "src string, dst string")
+    assert graph.directed_circles(edges).count() == 6
+    assert len(sizes) > 8 and max(sizes) < 1 << 20
