@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from refwatch.functions.tokens import NULL_TOKENS
+from refwatch.operators.keys import _dealt_by, smallest_keys
 from refwatch.plans import audit
 from refwatch.plans.anomalies import HOTSPOT_ATTRIBUTES, invalid_referral_hotspots, unusual_club_days
 from refwatch.plans.context import ReferralData
@@ -112,3 +113,17 @@ def test_smallest_keys_equal_all_combinations(spark):
             has_nulls = any(r[i] is None for r in rows for i in key)
             expected.append((table, ",".join(df.columns[i] for i in key), len(key), has_nulls))
     assert sorted(map(tuple, table_smallest_keys(spark, data_dir("odd"), tables).collect())) == sorted(expected)
+
+
+def test_smallest_keys_of_rows_dealt_out_by_a_shared_column(spark):
+    rows = [(i // 4, i % 2, i // 2 % 2, i * 7 % 6000 // 3, i % 5) for i in range(12000)]
+    names = "abcde"
+    keys = []
+    for size in range(1, 6):
+        for chosen in combinations(range(5), size):
+            if not any(set(k) <= set(chosen) for k in keys) and len({tuple(r[c] for c in chosen) for r in rows}) == len(set(rows)):
+                keys.append(chosen)
+    found = smallest_keys({"made_up": spark.createDataFrame(rows, "a int, b int, c int, d int, e int")})
+    assert {r["key_columns"] for r in found.collect()} == {",".join(names[c] for c in k) for k in keys}
+    # All sets with an evenly spread column in common need one shuffle of the rows.
+    assert _dealt_by([(0, 0b011), (0, 0b101), (0, 0b110), (0, 0b001)], {(0, 0)}) == {(0, 0b011): 0, (0, 0b101): 0}
