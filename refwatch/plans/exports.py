@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from refwatch.functions.tokens import nullify_tokens
-from refwatch.operators.report import REPORT_COLUMNS
+from refwatch.operators.report import REPORT_COLUMNS, in_row_order
 from refwatch.plans.context import ReferralData
 from refwatch.session import new_run_dir, prepare_session
 from refwatch.sources.csv import CSV_READ_OPTIONS, write_csv
@@ -27,8 +27,8 @@ def publish_report(report: DataFrame, spark: SparkSession, output_dir: str | Non
     """
     out = output_dir or new_run_dir(spark, name)
     table_path = os.path.join(out, "table")
-    report.write.mode("errorifexists").parquet(table_path)
-    stored = spark.read.parquet(table_path).orderBy("referral_details_id")
+    report.write.mode("errorifexists").option("compression", "zstd").parquet(table_path)
+    stored = in_row_order(spark.read.parquet(table_path))
     write_csv(stored, os.path.join(out, "csv"))
     return stored
 
@@ -47,8 +47,8 @@ def referral_report_csv_export(spark: SparkSession, data_dir: str, output_dir: s
     csv_path = os.path.join(out, "csv")
     report = ReferralData(spark, data_dir).report(ordered=False)
     table_path = os.path.join(out, "table")
-    report.write.mode("errorifexists").parquet(table_path)
-    write_csv(spark.read.parquet(table_path).orderBy("referral_details_id"), csv_path)
+    report.write.mode("errorifexists").option("compression", "zstd").parquet(table_path)
+    write_csv(in_row_order(spark.read.parquet(table_path)), csv_path)
     return read_report_csv(spark, csv_path)
 
 

@@ -17,6 +17,7 @@ from refwatch.functions import (
     title_case,
     to_local,
 )
+from refwatch.functions.text import pack_text, unpack_text
 
 
 def _one_column(spark, values, expr):
@@ -111,3 +112,11 @@ def test_local_time_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after == "2024-05-01 12:17:31"
+
+
+def test_packed_text_comes_back_unchanged(spark):
+    texts = ["84e057e6a0c7a938acf6bec4734c2a59", "84E0", "84e", "84e0\n", "", "nan", "\u0002", "é\u0000", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", pack_text(F.col("t")).alias("p"))
+    rows = df.select("t", unpack_text(F.col("p")), F.length("p")).collect()
+    assert [r[1] for r in rows] == texts == [r[0] for r in rows]
+    assert rows[0][2] == 17

@@ -9,7 +9,9 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from refwatch.operators.graph import connected_components, shortest_generation
+from refwatch.operators.joins import left_join
 from refwatch.operators.profile import profile_table
+from refwatch.operators.report import add_row_id
 from refwatch.operators.windows import previous_non_null, running_max_before, trailing_count
 
 
@@ -117,3 +119,24 @@ def test_profile_of_empty_table(spark):
     df = spark.createDataFrame([], "pos long, s string")
     row = profile_table(df, "t", order=F.col("pos"), columns=["s"]).first()
     assert (row.total_rows, row.null_count, row.null_pct, row.distinct_count, row.min_value, row.sample_values) == (0, 0, 0.0, 0, None, "")
+
+
+def test_left_join_sends_no_copy_of_its_key(spark):
+    left = spark.createDataFrame([("a", "x", 1), (None, "y", 2), ("b", "z", 3), ("b", "z", 3)], "k string, id string, v int")
+    right = spark.createDataFrame([("b", 10), ("c", 20)], "k2 string, w int")
+    joined = left_join(left, right.hint("merge"), "k", "k2", F.col("id"), matched_flag="found")
+    assert sorted(map(tuple, joined.select("id", "v", "w", "found").collect())) == [("x", 1, None, False), ("y", 2, None, False), ("z", 3, 10, True), ("z", 3, 10, True)]
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("concat(") == 1 and "concat(" in next(line for line in plan.splitlines() if "Join LeftOuter" in line)
+
+
+def test_row_ids_leave_rows_where_they_are(spark, tmp_path):
+    spark.range(0, 1000, 1, 4).selectExpr("cast(id as string) as v").write.parquet(f"{tmp_path}/t")
+    rows = spark.read.parquet(f"{tmp_path}/t").select("v", F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("pos")).alias("o"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = add_row_id(rows, "o", "n")
+        assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+        assert [r.v for r in numbered.orderBy("n").collect()] == [str(i) for i in range(1000)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
