@@ -14,11 +14,13 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from refwatch.functions.text import pack_text, unpack_text
 from refwatch.operators import collapse
 from refwatch.operators.enrich import flatten_referrals
 from refwatch.operators.joins import left_join
-from refwatch.operators.report import REPORT_COLUMNS, format_report
+from refwatch.operators.report import REPORT_COLUMNS, format_report, in_row_order
 from refwatch.operators.rules import evaluate
 from refwatch.plans.context import ReferralData
 from refwatch.session import new_run_dir
@@ -55,24 +57,32 @@ def _row_hash(df: DataFrame, cols: list[str]) -> Column:
 
 
 def _keyed_hash(df: DataFrame, key: str, alias: str) -> DataFrame:
-    """Sum of the row hashes and number of rows per key; unlike an exclusive or, a sum tells equal rows apart from none."""
-    cols = df.columns
-    return df.groupBy(F.col(key).alias(f"_{alias}_key")).agg(
-        F.sum(_row_hash(df, cols).cast("decimal(38,0)")).alias(f"_{alias}_x"), F.count(F.lit(1)).alias(f"_{alias}_n")
-    )
+    """One hash per key, of the sum of the row hashes and the number of rows; unlike an exclusive or, a sum tells equal rows apart from none."""
+    total = F.sum(_row_hash(df, df.columns).cast("decimal(38,0)"))
+    packed = pack_text(F.col(key)) if df.schema[key].dataType == StringType() else F.col(key)
+    return df.groupBy(packed.alias(f"_{alias}_key")).agg(F.xxhash64(total, F.count(F.lit(1))).alias(f"_{alias}"))
 
 
 def input_fingerprints(data: ReferralData) -> DataFrame:
-    """(referral_id, fingerprint): a hash of every input row that can change a referral's report row."""
+    """(referral_id, fingerprint): a hash of every input row that can change a referral's report row.
+
+    Only keys and hashes travel through the joins, and both joins by referral come one after the other.
+    """
     raw = data.raw
     refs = raw["user_referrals"]
+    keys = ("referral_id", "referrer_id", "referee_id", "transaction_id")
     spread = F.col("referral_id")
-    df = refs.select("*", _row_hash(refs, refs.columns).alias("_own"))
+    df = refs.select(
+        *[pack_text(F.col(c)).alias(c) for c in keys],
+        "user_referral_status_id",
+        "referral_reward_id",
+        _row_hash(refs, refs.columns).alias("_own"),
+    )
+    df = left_join(df, _keyed_hash(raw["user_logs"], "user_id", "member"), "referrer_id", "_member_key", spread).drop("referrer_id")
+    df = left_join(df, _keyed_hash(raw["lead_logs"], "lead_id", "lead"), "referee_id", "_lead_key", spread).drop("referee_id")
     df = left_join(df, _keyed_hash(raw["user_referral_logs"], "user_referral_id", "log"), "referral_id", "_log_key", spread)
-    df = left_join(df, _keyed_hash(raw["user_logs"], "user_id", "member"), "referrer_id", "_member_key", spread)
-    df = left_join(df, _keyed_hash(raw["lead_logs"], "lead_id", "lead"), "referee_id", "_lead_key", spread)
     best = collapse.best_log_per_referral(data.clean["user_referral_logs"]).select(
-        F.col("user_referral_id").alias("_best_key"), F.col("source_transaction_id").alias("_log_txn")
+        pack_text(F.col("user_referral_id")).alias("_best_key"), pack_text(F.col("source_transaction_id")).alias("_log_txn")
     )
     df = left_join(df, best, "referral_id", "_best_key", spread)
     df = left_join(
@@ -86,8 +96,8 @@ def input_fingerprints(data: ReferralData) -> DataFrame:
     df = df.join(status, df["user_referral_status_id"] == status["_status_key"], "left")
     reward = _keyed_hash(raw["referral_rewards"], "id", "reward")
     df = df.join(reward, df["referral_reward_id"] == reward["_reward_key"], "left")
-    parts = ["_own"] + [f"_{a}_{k}" for a in ("log", "member", "lead", "txn", "status", "reward") for k in ("x", "n")]
-    return df.select("referral_id", F.xxhash64(*[F.coalesce(F.col(p).cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)")) for p in parts]).alias("fingerprint"))
+    parts = [F.coalesce(F.col(f"_{part}"), F.lit(0)) for part in ("own", "log", "member", "lead", "txn", "status", "reward")]
+    return df.select(unpack_text(F.col("referral_id")).alias("referral_id"), F.xxhash64(*parts).alias("fingerprint"))
 
 
 def incremental_referral_audit(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -104,7 +114,7 @@ def incremental_referral_audit(spark: SparkSession, data_dir: str, target_dir: s
     stored_fingerprints = os.path.join(version_dir, "fingerprints")
     input_fingerprints(data).write.mode("overwrite").parquet(stored_fingerprints)
     fingerprints = spark.read.parquet(stored_fingerprints)
-    numbered = data.numbered_referrals
+    tables = data.clean | {"user_referrals": data.numbered_referrals}
 
     if versions:
         prev = os.path.join(target, f"v={versions[-1]}")
@@ -116,17 +126,12 @@ def incremental_referral_audit(spark: SparkSession, data_dir: str, target_dir: s
         )
         top = old_report.agg(F.max("referral_details_id")).first()[0] or 0
         old_ids = old_report.select("referral_id", F.col("referral_details_id").alias("_old_id"))
+        tables["user_referrals"] = tables["user_referrals"].join(changed, "referral_id", "left_semi")
     else:
-        changed = fingerprints.select("referral_id")
         kept = None
         top = 0
         old_ids = None
 
-    tables = dict(data.clean)
-    tables["user_referrals"] = numbered.join(changed, "referral_id", "left_semi")
-    tables["user_referral_logs"] = data.clean["user_referral_logs"].join(
-        changed.select(F.col("referral_id").alias("user_referral_id")), "user_referral_id", "left_semi"
-    )
     fresh = evaluate(flatten_referrals(tables, keep=("referral_details_id",)))
     if old_ids is not None:
         fresh = fresh.join(old_ids, "referral_id", "left").withColumn(
@@ -138,4 +143,4 @@ def incremental_referral_audit(spark: SparkSession, data_dir: str, target_dir: s
 
     merged.write.mode("overwrite").parquet(os.path.join(version_dir, "report"))
     _commit(spark, version_dir)
-    return spark.read.parquet(os.path.join(version_dir, "report")).orderBy("referral_details_id")
+    return in_row_order(spark.read.parquet(os.path.join(version_dir, "report")))
