@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refwatch.functions.text import pack_text, unpack_text
 from refwatch.operators.graph import accumulated, connected_components, directed_circles, shortest_generation
 from refwatch.plans.audit import transaction_links
 from refwatch.plans.context import ReferralData
@@ -107,10 +108,12 @@ def member_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     pass to themselves that way is taken off again.
     """
     data = ReferralData(spark, data_dir)
-    members = data.clean["user_logs"].where("user_id is not null")
+    # Packed ids take half the room in every round.
+    members = data.clean["user_logs"].where("user_id is not null").withColumns({c: pack_text(F.col(c)) for c in ("user_id", "phone_number")})
     nodes = members.select(F.col("user_id").alias("node")).distinct()
     owners = members.where("phone_number is not null").select(F.col("user_id").alias("node"), F.col("phone_number").alias("phone")).distinct()
-    referrals = data.clean["user_referrals"].select(F.col("referrer_id").alias("node"), F.col("referee_phone").alias("phone")).dropna()
+    referrals = data.clean["user_referrals"].select(pack_text(F.col("referrer_id")).alias("node"), pack_text(F.col("referee_phone")).alias("phone"))
+    referrals = referrals.where("node is not null and phone is not null")
     referrals = referrals.groupBy("node", "phone").agg(F.count("*").alias("n")).join(nodes, "node", "left_semi")
     referrals = materialize(spark, referrals.join(owners.select("phone").distinct(), "phone", "left_semi"), "referred_phones")
 
@@ -130,7 +133,7 @@ def member_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 
     scores = materialize(spark, accumulated(nodes.withColumn("value", F.lit(1.0)), pass_on, _TOLERANCE), "influence")
     total = scores.agg(F.sum("value")).first()[0] or 1.0
-    return scores.select(F.col("node").alias("user_id"), (F.col("value") / total).alias("influence"))
+    return scores.select(unpack_text(F.col("node")).alias("user_id"), (F.col("value") / total).alias("influence"))
 
 
 def circles(edges: DataFrame) -> DataFrame:
