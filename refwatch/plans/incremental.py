@@ -81,8 +81,9 @@ def input_fingerprints(data: ReferralData) -> DataFrame:
     df = left_join(df, _keyed_hash(raw["user_logs"], "user_id", "member"), "referrer_id", "_member_key", spread).drop("referrer_id")
     df = left_join(df, _keyed_hash(raw["lead_logs"], "lead_id", "lead"), "referee_id", "_lead_key", spread).drop("referee_id")
     df = left_join(df, _keyed_hash(raw["user_referral_logs"], "user_referral_id", "log"), "referral_id", "_log_key", spread)
-    best = collapse.best_log_per_referral(data.clean["user_referral_logs"]).select(
-        pack_text(F.col("user_referral_id")).alias("_best_key"), pack_text(F.col("source_transaction_id")).alias("_log_txn")
+    packed = {c: pack_text(F.col(c)) for c in ("user_referral_id", "source_transaction_id")}
+    best = collapse.best_log_per_referral(data.clean["user_referral_logs"].withColumns(packed)).select(
+        F.col("user_referral_id").alias("_best_key"), F.col("source_transaction_id").alias("_log_txn")
     )
     df = left_join(df, best, "referral_id", "_best_key", spread)
     df = left_join(
