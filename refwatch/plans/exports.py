@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from refwatch.functions.text import pack_text, unpack_text
 from refwatch.functions.tokens import nullify_tokens
 from refwatch.operators.report import REPORT_COLUMNS, in_row_order
 from refwatch.plans.context import ReferralData
@@ -52,16 +53,14 @@ def referral_report_csv_export(spark: SparkSession, data_dir: str, output_dir: s
     return read_report_csv(spark, csv_path)
 
 
-def _residual(df: DataFrame, side: str, other: str, cols: list[str], key: str) -> DataFrame:
+def _residual(paired: DataFrame, side: str, other: str, cols: list[str], texts: list[str], key: str) -> DataFrame:
     """Row groups of ``side`` left over after pairing identical rows, with their occurrence span in the key.
 
     Groups of one key are laid end to end in the order of all columns; a
     group of ``n`` copies covers occurrences [lo, lo + n).
     """
-    n = F.col(f"{side}._n") - F.coalesce(F.col(f"{other}._n"), F.lit(0))
-    left = df.where(F.col(f"{side}._n").isNotNull() & (n > 0)).select(
-        *[F.col(f"{side}.`{c}`").alias(c) for c in cols], n.alias("_n")
-    )
+    left = paired.withColumn("_n", F.col(side) - F.col(other)).where("_n > 0")
+    left = left.withColumns({c: unpack_text(F.col(c)) for c in texts}).select(*cols, "_n")
     w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in cols]).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -71,20 +70,22 @@ def _residual(df: DataFrame, side: str, other: str, cols: list[str], key: str) -
 def _roundtrip_counts(stored: DataFrame, read: DataFrame, table: str) -> DataFrame:
     """Rows read and cells that differ between a stored table and its re-read copy.
 
-    Identical rows are paired first as counted groups, so copies of one row
-    (however many) never meet in one task.  When every group pairs up, that
-    one pass is the answer; otherwise the rows left over are lined up by key
-    and occurrence, and their cells compared.
+    Identical rows of both sides are counted together first, in one shuffle
+    and with ids and hashes packed, so copies of one row (however many) never
+    meet in one task.  When every group is as large on both sides, that one
+    pass is the answer; otherwise the rows left over are lined up by key and
+    occurrence, and their cells compared.
     """
     cols = stored.columns
     key = cols[0]
-    s = stored.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).alias("s")
-    r = read.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).alias("r")
-    same = reduce(lambda a, b: a & b, [F.col(f"s.`{c}`").eqNullSafe(F.col(f"r.`{c}`")) for c in cols])
-    paired = s.join(r, same, "full")
-    differs = F.col("s._n").isNull() | F.col("r._n").isNull() | (F.col("s._n") != F.col("r._n"))
+    texts = [f.name for f in stored.schema.fields if isinstance(f.dataType, StringType)]
+    both = stored.select(*cols, F.lit(1).alias("_s"), F.lit(0).alias("_r")).unionByName(
+        read.select(*cols, F.lit(0).alias("_s"), F.lit(1).alias("_r"))
+    )
+    both = both.withColumns({c: pack_text(F.col(c)) for c in texts})
+    paired = both.groupBy(*cols).agg(F.sum("_s").alias("_s"), F.sum("_r").alias("_r"))
     totals = paired.agg(
-        F.coalesce(F.sum("r._n"), F.lit(0)).alias("rows_read"), F.count_if(differs).alias("differing_groups")
+        F.coalesce(F.sum("_r"), F.lit(0)).alias("rows_read"), F.count_if(F.col("_s") != F.col("_r")).alias("differing_groups")
     ).collect()[0]
     if totals["differing_groups"] == 0:
         # Every row came back as stored: one pass settles it.
@@ -92,10 +93,10 @@ def _roundtrip_counts(stored: DataFrame, read: DataFrame, table: str) -> DataFra
             [(table, totals["rows_read"], len(read.columns), 0)],
             "table_name string, rows_read bigint, columns_read bigint, mismatched_values bigint",
         )
-    rows_read = paired.agg(F.coalesce(F.sum("r._n"), F.lit(0)).alias("_v"), F.lit("rows").alias("_part"))
+    rows_read = paired.agg(F.coalesce(F.sum("_r"), F.lit(0)).alias("_v"), F.lit("rows").alias("_part"))
 
-    left = _residual(paired, "s", "r", cols, key)
-    right = _residual(paired, "r", "s", cols, key)
+    left = _residual(paired, "_s", "_r", cols, texts, key)
+    right = _residual(paired, "_r", "_s", cols, texts, key)
     left = left.select(*[F.col(c).alias(f"s_{c}") for c in cols], *[F.col(c).alias(f"s{c}") for c in ("_n", "_lo", "_hi")])
     right = right.select(*[F.col(c).alias(f"r_{c}") for c in cols], *[F.col(c).alias(f"r{c}") for c in ("_n", "_lo", "_hi")])
     overlap = left.join(

@@ -47,6 +47,22 @@ def test_identical_tables_have_no_mismatches(spark):
     assert (got.rows_read, got.mismatched_values) == (6, 0)
 
 
+def test_equal_rows_are_counted_in_one_shuffle(spark, monkeypatch):
+    df = spark.createDataFrame([(f"{i:032x}", i, "x y") for i in range(20)], "k string, v long, t string")
+    plans, collect = [], type(df).collect
+
+    def watched(frame):
+        rows = collect(frame)
+        plans.append(frame._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0])
+        return rows
+
+    monkeypatch.setattr(type(df), "collect", watched)
+    counts = _roundtrip_counts(df, df, "t")
+    monkeypatch.undo()
+    assert counts.collect()[0].rows_read == 20
+    assert plans[0].count("hashpartitioning") == 1 and "Join" not in plans[0]
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_tables_survive_csv(spark, folder):
     rows = csv_ingest_roundtrip(spark, data_dir(folder)).collect()
