@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from refwatch.functions.text import pack_text, unpack_text
 from refwatch.operators.graph import accumulated, connected_components, directed_circles, shortest_generation
-from refwatch.plans.audit import transaction_links
+from refwatch.plans.audit import packed_transaction_links
 from refwatch.plans.context import ReferralData
 from refwatch.plans.profiling import materialize
 
@@ -65,16 +65,19 @@ def shared_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     partially, never all pairs).  Values held by one referral link nothing
     and drop out, so the graph that is iterated holds only referrals that
     share something, and its paths are half as long as through value nodes.
-    Clusters are the connected components of those stars.
+    Clusters are the connected components of those stars.  Ids are packed
+    throughout, and packed ids sort differently from text, so the least id of a
+    cluster is looked up at the end.
     """
     data = ReferralData(spark, data_dir)
-    refs = data.clean["user_referrals"]
-    links = transaction_links(data).select("referral_id", "transaction_key")
+    ids = ("referral_id", "referee_id", "referee_phone", "referrer_id")
+    refs = data.clean["user_referrals"].select(*[pack_text(F.col(c)).alias(c) for c in ids])
+    links = packed_transaction_links(data).select("referral_id", "transaction_key")
     attrs = refs.select("referral_id", "referee_id", "referee_phone").join(links, "referral_id", "left")
     held = (
-        attrs.select("referral_id", F.concat(F.lit("i"), F.col("referee_id")).alias("value"))
-        .unionByName(attrs.select("referral_id", F.concat(F.lit("p"), F.col("referee_phone")).alias("value")))
-        .unionByName(attrs.select("referral_id", F.concat(F.lit("t"), F.col("transaction_key")).alias("value")))
+        attrs.select("referral_id", F.concat(F.lit(b"i"), F.col("referee_id")).alias("value"))
+        .unionByName(attrs.select("referral_id", F.concat(F.lit(b"p"), F.col("referee_phone")).alias("value")))
+        .unionByName(attrs.select("referral_id", F.concat(F.lit(b"t"), F.col("transaction_key")).alias("value")))
         .where(F.col("value").isNotNull())
     )
     hubs = held.groupBy("value").agg(F.min("referral_id").alias("hub"), F.count(F.lit(1)).alias("_holders"))
@@ -84,14 +87,15 @@ def shared_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.col("referral_id").alias("src"), F.col("hub").alias("dst"))
         .distinct()
     )
-    comps = connected_components(edges).select(F.col("node").alias("referral_id"), F.col("component").alias("cluster_id"))
+    comps = connected_components(edges).withColumnRenamed("node", "referral_id")
     members = comps.join(refs.select("referral_id", "referrer_id"), "referral_id")
-    clusters = members.groupBy("cluster_id").agg(
+    clusters = members.groupBy("component").agg(
+        F.min(unpack_text(F.col("referral_id"))).alias("cluster_id"),
         F.count(F.lit(1)).alias("cluster_size"),
         F.count_distinct("referrer_id").alias("cluster_referrers"),
     )
-    return comps.join(clusters, "cluster_id").select(
-        "referral_id", "cluster_id", "cluster_size", F.col("cluster_referrers").cast("bigint")
+    return comps.join(clusters, "component").select(
+        unpack_text(F.col("referral_id")).alias("referral_id"), "cluster_id", "cluster_size", F.col("cluster_referrers").cast("bigint")
     )
 
 
