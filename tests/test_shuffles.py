@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from refwatch.operators.enrich import flatten_referrals
 from refwatch.plans import changes, incremental, networks
 from refwatch.plans.context import ReferralData
 from tests.conftest import data_dir
@@ -21,6 +23,33 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _exchanges(df) -> list[str]:
+    """The shuffles of a plan with the columns that they send."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return [part for part in plan.split("\n\n") if ") Exchange\n" in part]
+
+
+def test_leads_are_found_without_sending_whole_referrals(spark, no_broadcasts):
+    """Whole rows are sent for the log, transactions, members, statuses and rewards only."""
+    report = ReferralData(spark, data_dir("sf0.001")).report(ordered=False)
+    assert sum("referee_name" in part for part in _exchanges(report)) == 5
+
+
+def test_each_referral_finds_the_category_of_its_own_lead(spark):
+    """Also where referrals share an id or have none."""
+    clean = dict(ReferralData(spark, data_dir("sf0.001")).clean)
+    leads = spark.createDataFrame([(1, "l1", "Online"), (2, "l2", "Offline")], "id bigint, lead_id string, source_category string")
+    pairs = spark.createDataFrame(
+        [("r1", "l1"), ("r1", "l2"), ("r1", "l1"), ("r2", "l3"), ("r3", None), (None, "l2")], "referral_id string, referee_id string"
+    )
+    for table, rows in {"lead_logs": leads, "user_referrals": pairs}.items():
+        types = {f.name: f.dataType for f in clean[table].schema.fields}
+        clean[table] = rows.select(*[(F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in types.items()])
+    found = flatten_referrals(clean).select("referral_id", "referee_id", "lead_source_category").collect()
+    want = [("r1", "l1", "Online")] * 2 + [("r1", "l2", "Offline"), ("r2", "l3", None), ("r3", None, None), (None, "l2", "Offline")]
+    assert sorted(map(tuple, found), key=str) == sorted(want, key=str)
+
+
 def test_fingerprints_share_the_shuffle_by_referral(spark, no_broadcasts):
     plan = _plan(incremental.input_fingerprints(ReferralData(spark, data_dir("sf0.001"))))
     assert plan.count("Exchange hashpartitioning") == 13
