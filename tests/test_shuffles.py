@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from refwatch.operators.enrich import flatten_referrals
+from refwatch.operators.report import in_row_order, pack_rows, unpack_rows
 from refwatch.plans import changes, incremental, networks
 from refwatch.plans.context import ReferralData
 from tests.conftest import data_dir
@@ -50,6 +51,16 @@ def test_each_referral_finds_the_category_of_its_own_lead(spark):
     assert sorted(map(tuple, found), key=str) == sorted(want, key=str)
 
 
+def test_sorted_report_rows_are_packed_and_come_back_unchanged(spark):
+    texts = ["84e057e6a0c7a938acf6bec4734c2a59", "84E057E6A0C7A938ACF6BEC4734C2A59", "0" * 32, "84e0", "", "nan", None]
+    times = ["2024-06-23 21:20:31", "0001-01-01 00:00:00", "+10000-01-01 00:00:00", "2024-06-23", "", "0", None]
+    rows = [(i, text, time, texts[0]) for i, (text, time) in enumerate(zip(texts, times, strict=True))]
+    report = spark.createDataFrame(rows[::-1], "referral_details_id bigint, referral_id string, updated_at string, referee_id string")
+    assert [tuple(r) for r in in_row_order(report).collect()] == rows
+    assert unpack_rows(pack_rows(report)).schema.simpleString() == report.schema.simpleString()
+    assert all("_hashes" in part for part in _exchanges(in_row_order(report)))
+
+
 def test_fingerprints_share_the_shuffle_by_referral(spark, no_broadcasts):
     plan = _plan(incremental.input_fingerprints(ReferralData(spark, data_dir("sf0.001"))))
     assert plan.count("Exchange hashpartitioning") == 13
