@@ -42,14 +42,16 @@ def read_report_csv(spark: SparkSession, path: str, columns=REPORT_COLUMNS) -> D
 
 
 def referral_report_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the audit report as CSV and return exactly what a reader of the files sees."""
+    """Write the audit report as CSV and return exactly what a reader of the files sees.
+
+    The report is sorted as it is computed: sorting samples the rows first, but
+    that repeats only what follows the last join's shuffle, and no copy of the
+    report has to be stored.
+    """
     prepare_session(spark)
     out = output_dir or new_run_dir(spark, "referral_report_csv")
     csv_path = os.path.join(out, "csv")
-    report = ReferralData(spark, data_dir).report(ordered=False)
-    table_path = os.path.join(out, "table")
-    report.write.mode("errorifexists").option("compression", "zstd").parquet(table_path)
-    write_csv(in_row_order(spark.read.parquet(table_path)), csv_path)
+    write_csv(in_row_order(ReferralData(spark, data_dir).report(ordered=False)), csv_path)
     return read_report_csv(spark, csv_path)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import BinaryType
 
 from refwatch.operators.enrich import flatten_referrals
 from refwatch.operators.report import in_row_order, pack_rows, unpack_rows
-from refwatch.plans import changes, incremental, networks
+from refwatch.plans import changes, exports, incremental, networks
 from refwatch.plans.context import ReferralData
 from tests.conftest import data_dir
 
@@ -61,6 +61,11 @@ def test_sorted_report_rows_are_packed_and_come_back_unchanged(spark):
     assert all("_hashes" in part for part in _exchanges(in_row_order(report)))
 
 
+def test_csv_export_stores_the_report_once(spark, tmp_path):
+    exports.referral_report_csv_export(spark, data_dir("sf0.001"), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["csv"]
+
+
 def test_fingerprints_share_the_shuffle_by_referral(spark, no_broadcasts):
     plan = _plan(incremental.input_fingerprints(ReferralData(spark, data_dir("sf0.001"))))
     assert plan.count("Exchange hashpartitioning") == 13
